@@ -23,6 +23,10 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if hasattr(v, "tolist") and not isinstance(v, (float, int)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -44,6 +48,10 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str] | None = N
     assert len(got) == len(expected), (len(got), len(expected))
     cols = list(got.columns)
     order = key or cols
+    for frame in (got, expected):
+        for c in cols:
+            if frame[c].dtype == object:
+                frame[c] = frame[c].map(_norm)
     got = got.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
     exp = expected.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in cols:
@@ -51,6 +59,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str] | None = N
             a, b = _norm(a), _norm(b)
             if a is None or b is None:
                 assert a is None and b is None, (c, i, a, b, got.iloc[i].to_dict())
+            elif isinstance(a, tuple) or isinstance(b, tuple):
+                assert len(a) == len(b), (c, i, a, b)
+                for x, y in zip(a, b):
+                    assert (x is None and y is None) or math.isclose(
+                        float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (c, i, a, b)
             elif isinstance(a, float) or isinstance(b, float):
                 assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol) or (
                     math.isinf(float(a)) and a == b), (c, i, a, b, got.iloc[i].to_dict())
