@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossweave.session import output_root
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a Parquet folder, replacing earlier output; returns ``path``."""
@@ -22,9 +24,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
-def save_table(df: DataFrame, name: str) -> str:
-    """Replace the Spark table ``name`` with ``df``; returns the name."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where a saved table's files live: ``<output root>/tables/<name>``."""
+    return f"{output_root(spark)}/tables/{name.replace('.', '/')}"
+
+
+def save_table(df: DataFrame, name: str, path: str | None = None) -> str:
+    """Replace the Spark table ``name`` with ``df``; returns the name.
+
+    The table is stored at an explicit location (``table_location`` by default), so a rerun
+    replaces both the catalog entry and the files, even when the catalog of an earlier
+    session is gone and only its files remain.
+    """
+    location = path or table_location(df.sparkSession, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return name
 
 
