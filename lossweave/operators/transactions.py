@@ -82,13 +82,8 @@ def valid_transactions(ledger: DataFrame, claims: DataFrame, policies: DataFrame
     ``first_year`` to the valuation year.
     """
     rows = ledger.select(*LEDGER_COLUMNS).where(row_checks(ledger, valuation_date))
-    joined = distinct_by_claim(rows).join(claim_segments(claims, policies), "claim_id")
-    acc = F.year("loss_date")
-    out = joined.where(F.to_date("txn_ts") >= F.col("loss_date")).select(
-        "txn_id", "segment_id", acc.cast("int").alias("acc"),
-        (F.year("txn_ts") - acc + 1).cast("int").alias("dev"),
-        normalized_kind(F.col("kind")).alias("kind"), "amount", "booked_ts")
-    return out.where(F.col("acc").between(first_year, valuation_date.year))
+    return valid_from_rows(distinct_by_claim(rows), claim_segments(claims, policies),
+                           valuation_date, first_year)
 
 
 def policy_year_premium(policies: DataFrame, group_cols: Sequence[str] = ("segment_id",),
@@ -99,24 +94,28 @@ def policy_year_premium(policies: DataFrame, group_cols: Sequence[str] = ("segme
             .agg(F.sum(F.col("written_premium").cast(MONEY)).alias("premium")))
 
 
-def ledger_cells(valid: DataFrame, premium: DataFrame, group_cols: Sequence[str],
-                 valuation_date: dt.date = VALUATION_DATE,
-                 first_year: int = FIRST_ACCIDENT_YEAR) -> DataFrame:
-    """Cumulative reported and paid loss per (group, acc, dev), dev 1..valuation_year+1-acc.
+def lag_sums(valid: DataFrame, group_cols: Sequence[str],
+             valuation_date: dt.date = VALUATION_DATE,
+             first_year: int = FIRST_ACCIDENT_YEAR) -> DataFrame:
+    """Per (group, acc): arrays ``_rpt`` and ``_paid`` of summed amounts at lags 1..L.
 
-    Every (group, acc) with a valid transaction gets all its lags up to the valuation
-    diagonal, including lags without transactions.  Reported loss sums all kinds; paid loss
-    sums PAID and RECOVERY.
+    L = valuation year - first year + 1 bounds every lag, so one grouped row holds a whole
+    accident year.  Reported sums all kinds; paid sums PAID and RECOVERY.
     """
-    group_cols = list(group_cols)
     max_lag = valuation_date.year - first_year + 1
     amount = F.col("amount").cast(MONEY)
     paid = F.when(F.col("kind").isin(*PAID_KINDS), amount).otherwise(F.lit(0).cast(MONEY))
-    per_lag = valid.groupBy(*group_cols, "acc").agg(
+    return valid.groupBy(*group_cols, "acc").agg(
         F.array(*[F.coalesce(F.sum(F.when(F.col("dev") == d, amount)), F.lit(0).cast(TOTAL))
                   for d in range(1, max_lag + 1)]).alias("_rpt"),
         F.array(*[F.coalesce(F.sum(F.when(F.col("dev") == d, paid)), F.lit(0).cast(TOTAL))
                   for d in range(1, max_lag + 1)]).alias("_paid"))
+
+
+def cells_from_lag_sums(per_lag: DataFrame, group_cols: Sequence[str],
+                        valuation_date: dt.date = VALUATION_DATE) -> DataFrame:
+    """Cumulative cells (group, acc, dev, rpt_loss, paid_loss), dev 1..valuation_year+1-acc."""
+    group_cols = list(group_cols)
     last = F.lit(valuation_date.year + 1) - F.col("acc")
     rows = per_lag.select(*group_cols, "acc", "_rpt", "_paid",
                           F.explode(F.sequence(F.lit(1), last)).alias("dev"))
@@ -125,14 +124,45 @@ def ledger_cells(valid: DataFrame, premium: DataFrame, group_cols: Sequence[str]
         return F.aggregate(F.slice(arr, 1, F.col("dev")), F.lit(0).cast(TOTAL),
                            lambda acc, x: (acc + x).cast(TOTAL))
 
-    cells = rows.select(*group_cols, "acc", F.col("dev").cast("int").alias("dev"),
-                        running("_rpt").cast("double").alias("rpt_loss"),
-                        running("_paid").cast("double").alias("paid_loss"))
+    return rows.select(*group_cols, "acc", F.col("dev").cast("int").alias("dev"),
+                       running("_rpt").cast("double").alias("rpt_loss"),
+                       running("_paid").cast("double").alias("paid_loss"))
+
+
+def with_premium(cells: DataFrame, premium: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Attach premium by (group, acc); null where there is none."""
+    group_cols = list(group_cols)
     prem = premium.select(*group_cols, "acc", F.col("premium").cast("double").alias("premium"))
     return cells.join(prem, [*group_cols, "acc"], "left").select(
         *group_cols, "acc", "dev", "premium", "rpt_loss", "paid_loss")
 
 
+def ledger_cells(valid: DataFrame, premium: DataFrame, group_cols: Sequence[str],
+                 valuation_date: dt.date = VALUATION_DATE,
+                 first_year: int = FIRST_ACCIDENT_YEAR) -> DataFrame:
+    """Cumulative reported and paid loss per (group, acc, dev), dev 1..valuation_year+1-acc.
+
+    Every (group, acc) with a valid transaction gets all its lags up to the valuation
+    diagonal, including lags without transactions.
+    """
+    per_lag = lag_sums(valid, group_cols, valuation_date, first_year)
+    return with_premium(cells_from_lag_sums(per_lag, group_cols, valuation_date), premium,
+                        group_cols)
+
+
+def valid_from_rows(rows: DataFrame, claim_info: DataFrame,
+                    valuation_date: dt.date = VALUATION_DATE,
+                    first_year: int = FIRST_ACCIDENT_YEAR) -> DataFrame:
+    """Deduplicated, row-checked ledger rows joined to ``claim_segments``: the valid rows."""
+    joined = rows.join(claim_info, "claim_id")
+    acc = F.year("loss_date")
+    out = joined.where(F.to_date("txn_ts") >= F.col("loss_date")).select(
+        "txn_id", "segment_id", acc.cast("int").alias("acc"),
+        (F.year("txn_ts") - acc + 1).cast("int").alias("dev"),
+        normalized_kind(F.col("kind")).alias("kind"), "amount", "booked_ts")
+    return out.where(F.col("acc").between(first_year, valuation_date.year))
+
+
 def cells_from_transactions(ledger: DataFrame, claims: DataFrame, policies: DataFrame,
                             valuation_date: dt.date = VALUATION_DATE,
                             first_year: int = FIRST_ACCIDENT_YEAR) -> DataFrame:
