@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossweave.functions.numeric import keyed_normal, normal_cdf
@@ -63,9 +63,43 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
                                            for i, p in enumerate(probs)])
 
 
+def _refine(brackets: DataFrame, evaluate, group_cols: list[str], points: int,
+            rounds: int) -> DataFrame:
+    """Shrink per-(group, p) brackets [lo, hi] around the crossing of a monotone CDF and p.
+
+    ``evaluate(pts)`` takes rows (group, p, j, t) and returns (group, p, j, t, ft) with ft the
+    distribution function at t.  Returns (group, p, t) with t interpolated in the last bracket.
+    """
+    for _ in range(rounds):
+        pts = brackets.select(*group_cols, "p", "lo", "hi",
+                              F.explode(F.sequence(F.lit(0), F.lit(points))).alias("j"))
+        pts = pts.select(*group_cols, "p", "j", (F.col("lo") + (F.col("hi") - F.col("lo"))
+                                                  * F.col("j") / F.lit(float(points))).alias("t"))
+        ev = evaluate(pts)
+        below, above = F.col("ft") <= F.col("p"), F.col("ft") >= F.col("p")
+        brackets = ev.groupBy(*group_cols, "p").agg(
+            F.coalesce(F.max(F.when(below, F.col("t"))), F.min("t")).alias("lo"),
+            F.coalesce(F.max(F.when(below, F.col("ft"))), F.min("ft")).alias("flo"),
+            F.coalesce(F.min(F.when(above, F.col("t"))), F.max("t")).alias("hi"),
+            F.coalesce(F.min(F.when(above, F.col("ft"))), F.max("ft")).alias("fhi"))
+    return brackets.select(*group_cols, "p", _interpolate().alias("t"))
+
+
+def _interpolate() -> F.Column:
+    lo, hi, flo, fhi = (F.col(c) for c in ("lo", "hi", "flo", "fhi"))
+    t = F.when(fhi > flo, lo + (F.col("p") - flo) / (fhi - flo) * (hi - lo)) \
+        .otherwise((lo + hi) / 2)
+    return F.least(F.greatest(t, lo), hi)
+
+
+def _explode_brackets(bounds: DataFrame, group_cols: list[str], n: int) -> DataFrame:
+    return bounds.select(*group_cols, F.explode(F.array(*[f"_b{i}" for i in range(n)]))
+                         .alias("b")).select(*group_cols, "b.p", "b.lo", "b.hi")
+
+
 def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
                       probs: Sequence[float], mu: str = "mu", sig: str = "sig",
-                      points: int = 48, rounds: int = 2) -> DataFrame:
+                      points: int = 32, rounds: int = 3) -> DataFrame:
     """Quantiles of the equal-weight mixture of LogNormal(mu, sig) components per group.
 
     ``components`` has one row per (group, component).  Returns ``(group, p, value)`` rows,
@@ -80,29 +114,16 @@ def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
                  F.min(F.col("_mu") + F.col("_sig") * F.lit(z)).alias("lo"),
                  F.max(F.col("_mu") + F.col("_sig") * F.lit(z)).alias("hi")).alias(f"_b{i}")
         for i, (p, z) in enumerate(zs.items())])
-    brackets = bounds.select(*group_cols, F.explode(F.array(*[f"_b{i}" for i in
-                                                              range(len(zs))])).alias("b")) \
-        .select(*group_cols, "b.p", "b.lo", "b.hi",
-                F.lit(None).cast("double").alias("flo"), F.lit(None).cast("double").alias("fhi"))
-    for _ in range(rounds):
-        pts = brackets.select(*group_cols, "p", "lo", "hi",
-                              F.explode(F.sequence(F.lit(0), F.lit(points))).alias("j"))
-        pts = pts.withColumn("t", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("j")
-                             / F.lit(float(points)))
+
+    def evaluate(pts: DataFrame) -> DataFrame:
         cdf = normal_cdf((F.col("t") - F.col("_mu")) / F.col("_sig"))
-        ev = pts.join(comp, group_cols).groupBy(*group_cols, "p", "j").agg(
-            F.first("t").alias("t"), F.avg(cdf).alias("ft"))
-        below, above = F.col("ft") <= F.col("p"), F.col("ft") >= F.col("p")
-        brackets = ev.groupBy(*group_cols, "p").agg(
-            F.coalesce(F.max(F.when(below, F.col("t"))), F.min("t")).alias("lo"),
-            F.coalesce(F.max(F.when(below, F.col("ft"))), F.min("ft")).alias("flo"),
-            F.coalesce(F.min(F.when(above, F.col("t"))), F.max("t")).alias("hi"),
-            F.coalesce(F.min(F.when(above, F.col("ft"))), F.max("ft")).alias("fhi"))
-    lo, hi, flo, fhi = (F.col(c) for c in ("lo", "hi", "flo", "fhi"))
-    t = F.when(fhi > flo, lo + (F.col("p") - flo) / (fhi - flo) * (hi - lo)) \
-        .otherwise((lo + hi) / 2)
-    t = F.least(F.greatest(t, lo), hi)
-    return brackets.select(*group_cols, "p", F.exp(t).alias("value"))
+        joined = pts.join(comp, group_cols).withColumn("_f", cdf)
+        return joined.groupBy(*group_cols, "p", "j").agg(F.first("t").alias("t"),
+                                                         F.avg("_f").alias("ft"))
+
+    found = _refine(_explode_brackets(bounds, group_cols, len(zs)), evaluate, group_cols,
+                    points, rounds)
+    return found.select(*group_cols, "p", F.exp("t").alias("value"))
 
 
 def quantile_columns(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
@@ -185,17 +206,45 @@ def holdout_interval_coverage(cells: DataFrame, draws: DataFrame, level: float =
         "coverage", F.col("n_inside") / F.col("n_holdout"))
 
 
+def _max_cdf(u: F.Column, n_terms: int) -> F.Column:
+    """P(max_a (mu_a + sig Z_a) <= u) = prod_a Phi((u - mu_a) / sig), over columns _m1.._mK.
+
+    Written out term by term (null terms count as 1) so that it compiles into generated code;
+    a higher-order function over the array would be interpreted row by row.
+    """
+    out = F.lit(1.0)
+    for k in range(1, n_terms + 1):
+        m = F.col(f"_m{k}")
+        out = out * F.coalesce(normal_cdf((u - m) / F.col("_sig")), F.lit(1.0))
+    return out
+
+
 def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
                                      probs: Sequence[float] = (0.05, 0.5, 0.95),
-                                     samples: int = 100_000, seed: int = DEFAULT_SEED,
-                                     keys: Sequence[str] = DEFAULT_KEYS,
-                                     accuracy: int = 20000) -> DataFrame:
+                                     reps: int = 1000, heavy_factor: int = 8,
+                                     seed: int = DEFAULT_SEED,
+                                     keys: Sequence[str] = DEFAULT_KEYS, step: float = 0.01,
+                                     points: int = 32, rounds: int = 3) -> DataFrame:
     """Quantiles of the predictive total ultimate loss of each segment.
 
-    For a draw, the total is the sum over accident years of independent LogNormal(mu, sig)
-    at each year's last lag.  Each draw is simulated ceil(samples / n_draws) times with keyed
-    noise (one row per draw and replicate, the years summed inside the row), and the mixture's
-    quantiles come from ``percentile_approx`` over all replicates of the segment.
+    For a draw, the total T is the sum over accident years of independent LogNormal(mu_a, sig)
+    at each year's last lag (one sig per draw), and the predictive distribution is the
+    mixture of these totals over the draws.  With M the largest of the terms,
+    ln M <= ln T <= ln M + ln W, and P(M <= x) is exact (a product of normal distribution
+    functions).  So:
+
+    1. the mixture quantile of M is found exactly by bracket refinement; the quantile of T
+       lies at most ln W above it;
+    2. in that bracket, on a grid of spacing ``step`` in log money,
+       P(T <= x) = P(M <= x) - P(M <= x < T), the exact first term averaged over draws and
+       the small second term estimated from keyed simulations per draw (counted with a
+       weighted difference array over grid indices, no range join).  Draws with sig >= 1,
+       whose gap term carries the sampling noise, get ``heavy_factor`` times ``reps``
+       simulations; each draw's marks are weighted by 1 / its simulation count, so the
+       mixture stays equal-weight.
+
+    Draws with a huge sig, whose totals are nearly their largest term, are then handled
+    almost exactly instead of by sampling, which their heavy tails would make hopeless.
     """
     keys = list(keys)
     years = year_rows(cells, keys).withColumn("_lp", F.log("premium"))
@@ -203,22 +252,82 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
         F.transform(F.array_sort(F.collect_list(F.struct("acc_idx", "_lp"))),
                     lambda s: s["_lp"]).alias("_log_prem"),
         F.max("n_lags").alias("_n_lags"))
-    prepared = fitting_draws(draws, cells, keys)
-    n_draws = prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_draws"))
-    rows = (prepared.join(per_seg, keys).join(n_draws, keys)
-            .withColumn("_reps", F.ceil(F.lit(float(samples)) / F.col("_n_draws")).cast("int"))
-            .withColumn("_sig_u", F.element_at("sig", F.col("_n_lags")))
-            .withColumn("_beta_u", F.element_at("beta", F.col("_n_lags")))
-            .withColumn("_mu", F.transform("_log_prem", lambda lp, i: lp + F.col("log_elr")
-                                           + F.element_at("alpha", i + 1) + F.col("_beta_u"))))
-    reps = rows.select(*keys, *DRAW_KEYS, "_mu", "_sig_u",
-                       F.explode(F.sequence(F.lit(1), F.col("_reps"))).alias("_rep"))
-    total = F.aggregate(
-        F.transform("_mu", lambda m, i: F.exp(m + F.col("_sig_u") * keyed_normal(
-            seed, "segment_total", *keys, "chain", "draw", "_rep", i))),
-        F.lit(0.0), lambda acc, x: acc + x)
-    sims = reps.select(*keys, total.alias("_total"))
-    out = sims.groupBy(*keys).agg(F.percentile_approx("_total", list(probs), accuracy)
-                                  .alias("_q"))
-    return out.select(*keys, *[F.col("_q")[i].alias(_qname(p)) for i, p in enumerate(probs)])
-
+    prepared = fitting_draws(draws, cells, keys).join(per_seg, keys)
+    comps = prepared.select(
+        *keys, *DRAW_KEYS,
+        F.element_at("sig", F.col("_n_lags")).alias("_sig"),
+        F.transform("_log_prem", lambda lp, i: lp + F.col("log_elr") + F.element_at("alpha", i + 1)
+                    + F.element_at("beta", F.col("_n_lags"))).alias("_mus"))
+    n_terms = int(comps.agg(F.max(F.size("_mus"))).first()[0] or 1)
+    comps = comps.select(*keys, *DRAW_KEYS, "_sig", "_mus",
+                         *[F.try_element_at("_mus", F.lit(k)).alias(f"_m{k}")
+                           for k in range(1, n_terms + 1)])
+    zs = {p: NormalDist().inv_cdf(p) for p in probs}
+    top = F.array_max("_mus")
+    # For every draw the p-quantile of the max lies in [top + sig z_p, top + sig z_{p^(1/W)}].
+    bounds = comps.groupBy(*keys).agg(*[
+        F.struct(F.lit(float(p)).alias("p"),
+                 F.min(top + F.col("_sig") * F.lit(z)).alias("lo"),
+                 F.greatest(F.max(top + F.col("_sig")
+                                  * F.lit(NormalDist().inv_cdf(p ** (1.0 / n_terms)))),
+                            F.min(top + F.col("_sig") * F.lit(z))).alias("hi"))
+        .alias(f"_b{i}") for i, (p, z) in enumerate(zs.items())],
+        F.max(F.size("_mus")).alias("_w"), F.count(F.lit(1)).alias("_n_draws"))
+
+    def max_evaluate(pts: DataFrame) -> DataFrame:
+        joined = pts.join(comps, keys).withColumn("_f", _max_cdf(F.col("t"), n_terms))
+        return joined.groupBy(*keys, "p", "j").agg(F.first("t").alias("t"),
+                                                   F.avg("_f").alias("ft"))
+
+    u_max = _refine(_explode_brackets(bounds, keys, len(zs)), max_evaluate, keys, points, rounds)
+    meta = bounds.select(*keys, "_w", "_n_draws")
+    grid_n = F.ceil(F.log(F.col("_w").cast("double")) / F.lit(step)).cast("int") + 1
+    starts = u_max.join(meta, keys).select(*keys, "p", F.col("t").alias("_lo"),
+                                           grid_n.alias("_J"), "_n_draws")
+    grid = starts.select(*keys, "p", "_lo", "_J", "_n_draws",
+                         F.explode(F.sequence(F.lit(0), F.col("_J"))).alias("j")) \
+        .withColumn("t", F.col("_lo") + F.col("j") * F.lit(step))
+    exact = (grid.join(comps, keys).withColumn("_f", _max_cdf(F.col("t"), n_terms))
+             .groupBy(*keys, "p", "j").agg(F.first("t").alias("t"),
+                                            F.first("_n_draws").alias("_n_draws"),
+                                            F.avg("_f").alias("_fmax")))
+    n_sims = F.when(F.col("_sig") >= 1.0, F.lit(reps * heavy_factor)).otherwise(F.lit(reps))
+    sims = comps.withColumn("_s", n_sims).select(
+        *keys, "_sig", *[f"_m{k}" for k in range(1, n_terms + 1)], *DRAW_KEYS, "_s",
+        F.explode(F.sequence(F.lit(1), F.col("_s"))).alias("_rep"))
+    ys = [F.col(f"_m{k}") + F.col("_sig") * keyed_normal(
+        seed, "segment_total", *keys, "chain", "draw", "_rep", F.lit(k - 1))
+        for k in range(1, n_terms + 1)]
+    sims = sims.select(*keys, "_s", *[y.alias(f"_y{k}") for k, y in enumerate(ys, 1)])
+    ln_max = F.greatest(*[F.col(f"_y{k}") for k in range(1, n_terms + 1)])
+    sims = sims.withColumn("_ln_max", ln_max).select(
+        *keys, (F.lit(1.0) / F.col("_s")).alias("_wt"), "_ln_max",
+        (F.col("_ln_max") + F.log(sum((F.coalesce(F.exp(F.col(f"_y{k}") - F.col("_ln_max")),
+                                                  F.lit(0.0)) for k in range(1, n_terms + 1)),
+                                      F.lit(0.0)))).alias("_ln_total"))
+    # A simulation counts at grid index j when ln M <= t_j < ln T: +1 at the first such j,
+    # -1 past the last; a running sum over j then counts the simulations at every j.
+    marks = sims.join(starts.select(*keys, "p", "_lo", "_J"), keys).select(
+        *keys, "p", F.explode(F.array(
+            F.struct(F.least(F.greatest(F.ceil((F.col("_ln_max") - F.col("_lo")) / F.lit(step)),
+                                        F.lit(0)), F.col("_J") + 1).cast("int").alias("j"),
+                     F.col("_wt").alias("d")),
+            F.struct(F.least(F.greatest(F.ceil((F.col("_ln_total") - F.col("_lo")) / F.lit(step)),
+                                        F.lit(0)), F.col("_J") + 1).cast("int").alias("j"),
+                     (-F.col("_wt")).alias("d")))).alias("m")).select(*keys, "p", "m.j", "m.d")
+    counts = marks.groupBy(*keys, "p", "j").agg(F.sum("d").alias("_d"))
+    upto = Window.partitionBy(*keys, "p").orderBy("j").rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    curve = (exact.join(counts, [*keys, "p", "j"], "left")
+             .withColumn("_gap", F.sum(F.coalesce("_d", F.lit(0.0))).over(upto)
+                         / F.col("_n_draws"))
+             .withColumn("ft", F.col("_fmax") - F.col("_gap")))
+    crossing = curve.groupBy(*keys, "p").agg(
+        F.min(F.when(F.col("ft") >= F.col("p"), F.col("j"))).alias("_jc"))
+    ends = curve.join(crossing, [*keys, "p"]).where(
+        (F.col("j") == F.col("_jc")) | (F.col("j") == F.col("_jc") - 1))
+    found = ends.groupBy(*keys, "p").agg(
+        F.min("t").alias("lo"), F.max("t").alias("hi"),
+        F.min_by("ft", "j").alias("flo"), F.max_by("ft", "j").alias("fhi"))
+    value = found.select(*keys, "p", F.exp(_interpolate()).alias("value"))
+    return quantile_columns(value, keys, probs)
