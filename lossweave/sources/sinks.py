@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 
 from lossweave.session import output_root
 
+# Parquet writer settings for every write.  Each concurrent write task buffers one row group in
+# heap before flushing it; draw-level score tables are wide and long, so the default 128 MiB row
+# group times the task slots of an executor can exceed its heap.  16 MiB row groups keep the
+# buffer small, and the writers' shared memory pool is capped at a fifth of the heap.
+WRITE_OPTIONS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.memory.pool.ratio": "0.2",
+}
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a Parquet folder, replacing earlier output; returns ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,7 +46,8 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> str:
     session is gone and only its files remain.
     """
     location = path or table_location(df.sparkSession, name)
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    (df.write.mode("overwrite").format("parquet").options(**WRITE_OPTIONS)
+     .option("path", location).saveAsTable(name))
     return name
 
 
