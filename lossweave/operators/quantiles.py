@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossweave.functions.numeric import keyed_normal, normal_cdf
+from lossweave.functions.partitioning import cut_lineage, spread
 from lossweave.operators.cells import DEFAULT_KEYS, with_indices
 from lossweave.operators.draws import DRAW_KEYS
 from lossweave.operators.scoring import (
@@ -108,6 +109,9 @@ def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
     group_cols = list(group_cols)
     comp = components.select(*group_cols, F.col(mu).alias("_mu"), F.col(sig).alias("_sig")) \
         .where(F.col("_mu").isNotNull() & F.col("_sig").isNotNull())
+    # Every bracket point meets every component of its group: pin the partition count and
+    # co-partition both sides on the group, so the join shuffles neither again.
+    comp = cut_lineage(spread(comp, *group_cols))
     zs = {p: NormalDist().inv_cdf(p) for p in probs}
     bounds = comp.groupBy(*group_cols).agg(*[
         F.struct(F.lit(float(p)).alias("p"),
@@ -117,7 +121,7 @@ def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
 
     def evaluate(pts: DataFrame) -> DataFrame:
         cdf = normal_cdf((F.col("t") - F.col("_mu")) / F.col("_sig"))
-        joined = pts.join(comp, group_cols).withColumn("_f", cdf)
+        joined = spread(pts, *group_cols).join(comp, group_cols).withColumn("_f", cdf)
         return joined.groupBy(*group_cols, "p", "j").agg(F.first("t").alias("t"),
                                                          F.avg("_f").alias("ft"))
 
@@ -258,6 +262,7 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
         F.element_at("sig", F.col("_n_lags")).alias("_sig"),
         F.transform("_log_prem", lambda lp, i: lp + F.col("log_elr") + F.element_at("alpha", i + 1)
                     + F.element_at("beta", F.col("_n_lags"))).alias("_mus"))
+    comps = cut_lineage(spread(comps, *keys))
     n_terms = int(comps.agg(F.max(F.size("_mus"))).first()[0] or 1)
     comps = comps.select(*keys, *DRAW_KEYS, "_sig", "_mus",
                          *[F.try_element_at("_mus", F.lit(k)).alias(f"_m{k}")
@@ -292,7 +297,7 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
                                             F.first("_n_draws").alias("_n_draws"),
                                             F.avg("_f").alias("_fmax")))
     n_sims = F.when(F.col("_sig") >= 1.0, F.lit(reps * heavy_factor)).otherwise(F.lit(reps))
-    sims = comps.withColumn("_s", n_sims).select(
+    sims = spread(comps, *keys, *DRAW_KEYS).withColumn("_s", n_sims).select(
         *keys, "_sig", *[f"_m{k}" for k in range(1, n_terms + 1)], *DRAW_KEYS, "_s",
         F.explode(F.sequence(F.lit(1), F.col("_s"))).alias("_rep"))
     ys = [F.col(f"_m{k}") + F.col("_sig") * keyed_normal(
