@@ -22,11 +22,21 @@ WRITE_OPTIONS = {
     "parquet.block.size": str(16 * 1024 * 1024),
     "parquet.memory.pool.ratio": "0.2",
 }
+# Wide tables of continuous doubles (scores, variable tables): a dictionary never pays off for
+# them, and each column's dictionary buffer plus its fallback copy, times a hundred columns and
+# the task slots of an executor, is what exhausts the heap.  Plain encoding writes them directly.
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a Parquet folder, replacing earlier output; returns ``path``."""
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  dictionary: bool = True) -> str:
+    """Write ``df`` as a Parquet folder, replacing earlier output; returns ``path``.
+
+    ``dictionary=False`` turns dictionary encoding off, for wide tables of continuous values.
+    """
     writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
+    if not dictionary:
+        writer = writer.options(**NO_DICTIONARY)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,7 +48,8 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name.replace('.', '/')}"
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None) -> str:
+def save_table(df: DataFrame, name: str, path: str | None = None,
+               dictionary: bool = True) -> str:
     """Replace the Spark table ``name`` with ``df``; returns the name.
 
     The table is stored at an explicit location (``table_location`` by default), so a rerun
@@ -46,8 +57,10 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> str:
     session is gone and only its files remain.
     """
     location = path or table_location(df.sparkSession, name)
-    (df.write.mode("overwrite").format("parquet").options(**WRITE_OPTIONS)
-     .option("path", location).saveAsTable(name))
+    writer = df.write.mode("overwrite").format("parquet").options(**WRITE_OPTIONS)
+    if not dictionary:
+        writer = writer.options(**NO_DICTIONARY)
+    writer.option("path", location).saveAsTable(name)
     return name
 
 
