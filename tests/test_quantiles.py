@@ -53,8 +53,11 @@ def test_mixture_quantiles_match_bisection(spark):
             assert got[(g, round(p, 6))] == pytest.approx(want, rel=1e-3), (g, p)
 
 
-def _synthetic_cells_and_draws(spark, n_draws: int, seed: int):
-    """Two 4 x 4 upper triangles and draws with moderate last-lag deviations."""
+def _synthetic_cells_and_draws(spark, n_draws: int, seed: int, heavy: bool = False):
+    """Two 4 x 4 upper triangles and draws with moderate last-lag deviations.
+
+    With ``heavy`` the first draw of each segment gets a last-lag deviation of 10 instead.
+    """
     rng = np.random.default_rng(seed)
     cells, draws = [], []
     for seg, first_year in ((7, 2001), (8, 2010)):
@@ -64,6 +67,8 @@ def _synthetic_cells_and_draws(spark, n_draws: int, seed: int):
                 cells.append((seg, first_year + a, d, premium, 500.0 * d * (1 + a), 300.0 * d))
         for k in range(n_draws):
             sig2 = [float(v) for v in rng.uniform(0.01, 0.36, 4)]
+            if heavy and k == 0:
+                sig2[-1] = 100.0
             draws.append((seg, 1 + k % 2, 1 + k // 2, float(rng.normal(-0.4, 0.05)),
                           [float(v) for v in rng.normal(0.0, 0.2, 3)],
                           [float(v) for v in rng.normal(0.0, 0.2, 3)], sig2))
@@ -75,8 +80,9 @@ def _synthetic_cells_and_draws(spark, n_draws: int, seed: int):
     return cells, draws, cell_df, draw_df
 
 
-def test_segment_total_quantiles_match_monte_carlo(spark):
-    cells, draws, cell_df, draw_df = _synthetic_cells_and_draws(spark, 200, 11)
+@pytest.mark.parametrize("heavy", [False, True], ids=["moderate", "one-heavy-draw"])
+def test_segment_total_quantiles_match_monte_carlo(spark, heavy):
+    cells, draws, cell_df, draw_df = _synthetic_cells_and_draws(spark, 200, 11, heavy)
     got = {r.segment_id: r for r in
            Q.segment_total_ultimate_quantiles(cell_df, draw_df, PROBS).collect()}
     rng = np.random.default_rng(3)
