@@ -10,8 +10,10 @@ LogNormal(mu, sig).  Their quantiles are found without sampling, as native Spark
   normal distribution function), then keeps the sub-interval where it crosses p.
 * After the last round the crossing is interpolated linearly.
 
-With 48 points and two rounds a bracket shrinks 2,304-fold before interpolation, far inside a
-relative tolerance of 1e-3 on the money scale.  The components of a group are one segment's
+With 8 intervals and five rounds a bracket shrinks 32,768-fold before interpolation, far
+inside a relative tolerance of 1e-3 on the money scale.  The work is (intervals + 1) x rounds
+distribution-function evaluations per component: 45 here, against 99 for 32 intervals and
+three rounds with the same shrink, at the cost of two more (co-partitioned) join rounds.  The components of a group are one segment's
 draws, whose number the sampler settings fix, so no group grows with the data.
 
 Totals over accident years have no closed-form distribution; they are simulated per draw with
@@ -100,7 +102,7 @@ def _explode_brackets(bounds: DataFrame, group_cols: list[str], n: int) -> DataF
 
 def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
                       probs: Sequence[float], mu: str = "mu", sig: str = "sig",
-                      points: int = 32, rounds: int = 3) -> DataFrame:
+                      points: int = 8, rounds: int = 5) -> DataFrame:
     """Quantiles of the equal-weight mixture of LogNormal(mu, sig) components per group.
 
     ``components`` has one row per (group, component).  Returns ``(group, p, value)`` rows,
