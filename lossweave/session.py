@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,29 +37,33 @@ def build_session(master: str = "local[*]", app_name: str = "lossweave",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs keep streaming state and lineage cuts there.  When the setting is missing (a local
-    session), a folder under the SQL warehouse is used and registered as the checkpoint dir.
+    Jobs keep streaming state, intermediate tables and lineage cuts there.  In a local session
+    without the setting, a folder under the SQL warehouse takes its place; on a cluster that
+    would be a folder only one machine sees, so the missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark, "sparkContext") else None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = _join(warehouse, "_lossweave_checkpoints")
+        root = _join(_local_warehouse(spark, "spark.checkpoint.dir"), "_lossweave_checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write Parquet folders when the caller gives no path.
+    """Where jobs publish Parquet folders when the caller gives no path.
 
-    ``lossweave.output.dir`` if set, otherwise ``<warehouse>/lossweave``; both are shared
-    storage on a cluster.
+    ``lossweave.output.dir`` if set, else a folder in ``spark.checkpoint.dir``, else (local
+    sessions only) ``<warehouse>/lossweave``.
     """
     root = spark.conf.get("lossweave.output.dir", None)
-    if not root:
-        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "lossweave")
-    return root
+    if root:
+        return root
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return _join(shared, "lossweave")
+    return _join(_local_warehouse(spark, "lossweave.output.dir"), "lossweave")
 
 
 def fresh_path(root: str, name: str) -> str:
@@ -68,7 +71,12 @@ def fresh_path(root: str, name: str) -> str:
     return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _local_warehouse(spark: SparkSession, setting: str) -> str:
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {setting} to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def _join(root: str, name: str) -> str:
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/") + "/" + name if "://" in root else os.path.join(root, name)
+    return f"{root.rstrip('/')}/{name}"

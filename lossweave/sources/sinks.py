@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossweave.session import output_root
+from lossweave.session import checkpoint_root, fresh_path, output_root
 
 # Parquet writer settings for every write.  Each concurrent write task buffers one row group in
 # heap before flushing it; draw-level score tables are wide and long, so the default 128 MiB row
@@ -43,6 +43,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh shared folder and continue from the files.
+
+    For a table that later steps read more than once.  Each call takes a new folder under
+    ``spark.checkpoint.dir``, so earlier results and concurrent jobs keep theirs; all executors
+    can read it, so losing one costs no recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_path(checkpoint_root(spark), name)
+    df.write.options(**WRITE_OPTIONS).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Where a saved table's files live: ``<output root>/tables/<name>``."""
     return f"{output_root(spark)}/tables/{name.replace('.', '/')}"
