@@ -43,7 +43,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
-def write_once(df: DataFrame, name: str) -> DataFrame:
+def write_once(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write an intermediate table to a fresh shared folder and continue from the files.
 
     For a table that later steps read more than once.  Each call takes a new folder under
@@ -52,7 +52,7 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(checkpoint_root(spark), name)
-    df.write.options(**WRITE_OPTIONS).parquet(path)
+    df.write.options(**WRITE_OPTIONS).parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
