@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossweave.llm.sums import sum_parts
 from lossweave.llm.words import Words, hash_words, slices, split_words
 from lossweave.sources.tables import read_table
 
@@ -137,21 +138,6 @@ def sketch(batches: Iterable[pa.RecordBatch], idf: np.ndarray, block: np.ndarray
         ["part", "total"])
 
 
-def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of all tasks' rows of a part, one row at a time."""
-    part, total = None, None
-    for batch in batches:
-        for at, row in zip(batch.column("part").to_pylist(), batch.column("total"), strict=True):
-            row = np.frombuffer(row.as_buffer(), np.float64)
-            if part is not None and at != part:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([total.tobytes()])], ["part", "total"])
-            total, part = (total + row if at == part else row), at
-    if part is not None:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part]), pa.array([total.tobytes()])], ["part", "total"])
-
-
 @dataclass
 class LatentSpace:
     idf: np.ndarray
@@ -166,13 +152,12 @@ def fit_latent_space(texts: DataFrame) -> LatentSpace:
     counts[found.column("bucket").to_numpy() + 1] = found.column("n").to_numpy()
     idf = np.log((counts[0] + 1) / (counts[1:] + 1)).astype(np.float32)
     block = np.random.default_rng(5).standard_normal((BUCKETS, DIMENSIONS))
-    sums = texts.mapInArrow(lambda batches: sketch(batches, idf, block),
-                            "part long, total binary").repartition("part").sortWithinPartitions(
-        "part").mapInArrow(add_up, "part long, total binary").toArrow().sort_by("part")
-    if not sums.num_rows:
+    sums = sum_parts(texts.mapInArrow(lambda batches: sketch(batches, idf, block),
+                                      "part long, total binary"), "f8")
+    if not sums:
         return LatentSpace(idf, np.zeros((BUCKETS, DIMENSIONS), np.float32))
-    total = np.concatenate([np.frombuffer(row, np.float64) for row in
-                            sums.column("total").to_pylist()]).reshape(BUCKETS, DIMENSIONS)
+    total = np.frombuffer(b"".join(sums[part] for part in range(PARTS))).reshape(
+        BUCKETS, DIMENSIONS)
     values, vectors = np.linalg.eigh(block.T @ total)
     kept = values > values[-1] * 1e-9
     root = total @ (vectors[:, kept] / np.sqrt(np.maximum(values[kept], 1e-300)))
