@@ -37,7 +37,9 @@ def _downward(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Written first: then the join can spread a node with very many neighbours.
+    least = write_once(both.groupBy("a").agg(F.min("b").alias("m")).select(
+        "a", F.least("a", "m").alias("m")), "least_neighbours")
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
                                                        F.col("m").alias("b")).distinct()
 

@@ -148,8 +148,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.any_value("keys").alias("keys")), "distinct_sets")
 
     keys = sets.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where(
-        "a < last").select("key", "a")
+    # Written first: then the join can spread a key that very many documents share.
+    shared = write_once(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where(
+        "a < last").select("key", "a"), "shared_keys")
     blocks = write_once(connected_components(
         keys.join(shared, "key").select("a", F.col("node").alias("b"))), "blocks")
 

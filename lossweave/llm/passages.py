@@ -39,13 +39,11 @@ PLACE_BITS = 23          # a slice of texts has fewer tokens than that
 def nearest_smaller(keys: np.ndarray, texts: np.ndarray, step: int) -> np.ndarray:
     """Index of the nearest smaller key of the same text before (-1) or after (1) each key."""
     last = len(keys)
-    found = np.arange(len(keys)) + step
-    while True:
-        inside = (found >= 0) & (found < last)
-        at = np.flatnonzero(inside)
+    found = np.arange(last) + step
+    at = np.arange(last)
+    while len(at):
+        at = at[(found[at] >= 0) & (found[at] < last)]
         at = at[(texts[found[at]] == texts[at]) & (keys[found[at]] > keys[at])]
-        if not len(at):
-            break
         found[at] = found[found[at]]
     inside = (found >= 0) & (found < last)
     return np.where(inside & (texts[np.clip(found, 0, last - 1)] == texts), found, -1)
@@ -186,10 +184,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     windows = texts.mapInArrow(
         window_rows, "signature long, doc_id long, place int, first int, last int")
-    origins = windows.groupBy("signature").agg(
+    # Written first: then the join can spread a signature that very many documents share.
+    origins = write_once(windows.groupBy("signature").agg(
         F.min(F.struct("doc_id", "place", "first", "last")).alias("origin"),
         F.max("doc_id").alias("latest")).where("origin.doc_id < latest").select(
-        "signature", "origin")
+        "signature", "origin"), "passage_origins")
     met = windows.join(origins, "signature").where("doc_id != origin.doc_id").withColumn(
         "shift", F.col("place") - F.col("origin.place"))
     # What both windows cover, counted in this document's words.

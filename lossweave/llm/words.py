@@ -2,7 +2,7 @@
 
 A text's bytes are its UTF-8 form.  White space is the six ASCII characters space and
 ``\\t \\n \\v \\f \\r``; as ASCII bytes never occur inside a multi-byte character, words can be
-cut on bytes.  Batches are handled in slices of a few megabytes, so memory follows the longest
+cut on bytes.  Batches are handled in slices of a quarter megabyte, so memory follows the longest
 single text rather than the batch.
 """
 
@@ -22,7 +22,7 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)  # A-Z only
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD = 1024
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18  # arrays of a slice fit into the processor's cache
 
 
 @dataclass
