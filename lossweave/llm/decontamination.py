@@ -38,8 +38,8 @@ LEAST_SHARED = 0.25    # TF-IDF weight of an item's passage found in the documen
 LEAST_SUBSEQUENCE = 0.6
 LEAST_ANSWER = 0.5
 ITEMS_AT_ONCE = 10_000
+SKETCH_SLICE = 2 << 20  # each slice updates the whole sketch
 PARTS = 64             # row blocks of the sketch, summed apart from each other
-SLICE = 1 << 20
 
 
 def read_words(column: pa.Array | pa.ChunkedArray) -> Words:
@@ -47,8 +47,8 @@ def read_words(column: pa.Array | pa.ChunkedArray) -> Words:
     return split_words(pc.utf8_lower(column), lower=False)
 
 
-def buckets(words: Words) -> np.ndarray:
-    return (hash_words(words) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+def buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
 
 def steps(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +69,20 @@ def passages(step_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return first, np.minimum(first + 1, step_bounds[text + 1] - 1), text
 
 
+def with_blank(table: np.ndarray) -> np.ndarray:
+    return np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])
+
+
 def row_sums(table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of ``table[rows]`` over the runs that begin at ``starts``, sixteen rows at a time."""
+    """Sums of ``table[rows]`` over the runs that begin at ``starts``, sixteen rows at a time.
+
+    The table's last row is blank and stands in where a run is over.
+    """
     stops = np.append(starts[1:], len(rows))
     counts = -(-(stops - starts) // STEP)
     ends = np.cumsum(counts)
     run = np.repeat(np.arange(len(starts)), counts)
     at = starts[run] + (np.arange(len(run)) - (ends - counts)[run]) * STEP
-    table = np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])
     total = np.zeros((len(run), table.shape[1]), table.dtype)
     for _ in range(STEP):
         row = np.where(at < stops[run], rows[np.minimum(at, len(rows) - 1)], len(table) - 1)
@@ -84,7 +90,7 @@ def row_sums(table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndar
         at += 1
     if len(run) == len(starts):
         return total
-    return row_sums(total, np.arange(len(total)), ends - counts)
+    return row_sums(with_blank(total), np.arange(len(total)), ends - counts)
 
 
 def passage_sums(rows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -98,10 +104,10 @@ def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """``bucket, n``: texts of this task that use each bucket; bucket -1 counts all texts."""
     counts, texts = np.zeros(BUCKETS, np.int64), 0
     for batch in batches:
-        for part in slices(batch, "text", SLICE):
+        for part in slices(batch, "text"):
             words = read_words(part.column("text"))
             text = np.repeat(np.arange(part.num_rows, dtype=np.uint32), np.diff(words.bounds))
-            used = np.unique(text << np.uint32(BUCKET_BITS) | buckets(words))
+            used = np.unique(text << np.uint32(BUCKET_BITS) | buckets(hash_words(words)))
             counts += np.bincount(used & np.uint32(BUCKETS - 1), minlength=BUCKETS)
             texts += part.num_rows
     yield pa.RecordBatch.from_arrays(
@@ -113,11 +119,11 @@ def sketch(batches: Iterable[pa.RecordBatch], idf: np.ndarray, block: np.ndarray
            ) -> Iterator[pa.RecordBatch]:
     """``part, total``: this task's share of A^T A times the random block."""
     total = np.zeros((BUCKETS, DIMENSIONS))
-    projected = (block * idf[:, None]).astype(np.float32)
+    projected = with_blank((block * idf[:, None]).astype(np.float32))
     for batch in batches:
-        for piece in slices(batch, "text", SLICE):
+        for piece in slices(batch, "text", SKETCH_SLICE):
             words = read_words(piece.column("text"))
-            bucket = buckets(words)
+            bucket = buckets(hash_words(words))
             if not len(bucket):
                 continue
             starts, bounds = steps(words.bounds)
@@ -132,7 +138,7 @@ def sketch(batches: Iterable[pa.RecordBatch], idf: np.ndarray, block: np.ndarray
             order = np.argsort(bucket, kind="stable")
             step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(bucket))))
             used, at = np.unique(bucket[order], return_index=True)
-            total[used] += idf[used, None] * row_sums(around, step[order], at)
+            total[used] += idf[used, None] * row_sums(with_blank(around), step[order], at)
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.arange(PARTS)), pa.array([rows.tobytes() for rows in np.split(total, PARTS)])],
         ["part", "total"])
@@ -141,7 +147,7 @@ def sketch(batches: Iterable[pa.RecordBatch], idf: np.ndarray, block: np.ndarray
 @dataclass
 class LatentSpace:
     idf: np.ndarray
-    axes: np.ndarray  # buckets x dimensions, TF-IDF weight included
+    axes: np.ndarray  # buckets x dimensions, TF-IDF weight included; a blank row at the end
 
 
 def fit_latent_space(texts: DataFrame) -> LatentSpace:
@@ -155,7 +161,7 @@ def fit_latent_space(texts: DataFrame) -> LatentSpace:
     sums = sum_parts(texts.mapInArrow(lambda batches: sketch(batches, idf, block),
                                       "part long, total binary"), "f8")
     if not sums:
-        return LatentSpace(idf, np.zeros((BUCKETS, DIMENSIONS), np.float32))
+        return LatentSpace(idf, np.zeros((BUCKETS + 1, DIMENSIONS), np.float32))
     total = np.frombuffer(b"".join(sums[part] for part in range(PARTS))).reshape(
         BUCKETS, DIMENSIONS)
     values, vectors = np.linalg.eigh(block.T @ total)
@@ -163,17 +169,18 @@ def fit_latent_space(texts: DataFrame) -> LatentSpace:
     root = total @ (vectors[:, kept] / np.sqrt(np.maximum(values[kept], 1e-300)))
     axes, scale, _ = np.linalg.svd(root, full_matrices=False)
     kept = scale > scale[:1] * 1e-6
-    return LatentSpace(idf, (idf[:, None] * axes[:, kept] / scale[kept]).astype(np.float32))
+    return LatentSpace(idf, with_blank((idf[:, None] * axes[:, kept] / scale[kept]).astype(
+        np.float32)))
 
 
-def latent_passages(words: Words, space: LatentSpace
+def latent_passages(words: Words, bucket: np.ndarray, space: LatentSpace
                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of all passages, with first word, word after the last, and text of each."""
     starts, bounds = steps(words.bounds)
     first, last, text = passages(bounds)
     if not len(starts):
         return np.zeros((0, space.axes.shape[1]), np.float32), first, last, text
-    rows = passage_sums(row_sums(space.axes, buckets(words), starts), first, last)
+    rows = passage_sums(row_sums(space.axes, bucket, starts), first, last)
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     return rows, starts[first], np.minimum(starts[last] + STEP, words.bounds[text + 1]), text
 
@@ -195,13 +202,14 @@ class Items:
 
 def prepare_items(table: pa.Table, space: LatentSpace) -> Items:
     words = read_words(table.column("text"))
-    hashes, bucket = hash_words(words), buckets(words)
+    hashes = hash_words(words)
+    bucket = buckets(hashes)
     counts = np.diff(words.bounds)
     padded = np.zeros((len(counts), counts.max(initial=1)), np.uint64)
     weights = np.zeros(padded.shape, np.float32)
     used = np.arange(padded.shape[1]) < counts[:, None]
     padded[used], weights[used] = hashes, space.idf[bucket] + 1e-6
-    vectors, low, high, owner = latent_passages(words, space)
+    vectors, low, high, owner = latent_passages(words, bucket, space)
     heights = np.concatenate([[0], np.cumsum(space.idf[bucket])])
     in_use = np.zeros((len(counts), BUCKETS), bool)
     in_use[np.repeat(np.arange(len(counts)), counts), bucket] = True
@@ -226,25 +234,36 @@ def shared_weight(bucket: np.ndarray, low: np.ndarray, high: np.ndarray, item: n
 
 def read_closely(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray,
                  items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Of each item: the share of its words found in order, and the share of its answer found."""
+    """Of each item: the share of its words found in order, and the share of its answer found.
+
+    Where too few of an item's words occur in any order, the first share is left at 0.
+    """
     subsequence, answer = np.zeros(len(item)), np.zeros(len(item))
-    for start in range(0, len(item), 4096):
-        some = slice(start, start + 4096)
-        own, width = item[some], int((high[some] - low[some]).max())
-        at = low[some, None] + np.arange(width)
-        region = np.where(at < high[some, None], hashes[np.minimum(at, len(hashes) - 1)], 0)
-        best = np.zeros((len(own), width + 1), np.int16)
-        present = np.zeros(len(own))
+    for start in range(0, len(item), 1024):
+        own = item[start:start + 1024]
+        # One column per pair, so that each step runs over all pairs at once.
+        at = low[start:start + 1024] + np.arange((high - low)[start:start + 1024].max())[:, None]
+        region = np.where(at < high[start:start + 1024], hashes[np.minimum(at, len(hashes) - 1)], 0)
+        present = np.zeros(items.words[own].shape, bool)
+        for k in range(items.counts[own].max()):
+            present[:, k] = (region == items.words[own, k]).any(axis=0)
+        present &= np.arange(present.shape[1]) < items.counts[own, None]
+        answer[start:start + 1024] = (present * items.weights[own]).sum(axis=1) / items.weights[
+            own].sum(axis=1)
+        likely = np.flatnonzero(present.sum(axis=1) >= LEAST_SUBSEQUENCE * items.counts[own])
+        if not len(likely):
+            continue
+        own, region = own[likely], region[:, likely]
+        best = np.zeros((len(region) + 1, len(own)), np.int16)
         for k in range(items.counts[own].max()):
-            same = (region == items.words[own, k, None]) & (k < items.counts[own])[:, None]
-            present += items.weights[own, k] * same.any(axis=1)
-            np.maximum(best[:, 1:], best[:, :-1] + same, out=best[:, 1:])
-            np.maximum.accumulate(best, axis=1, out=best)
-        subsequence[some] = best[:, -1] / items.counts[own]
-        answer[some] = present / items.weights[own].sum(axis=1)
-        for row, which in enumerate(own):
+            same = (region == items.words[own, k]) & (k < items.counts[own])
+            np.maximum(best[1:], best[:-1] + same, out=best[1:])
+            np.maximum.accumulate(best, axis=0, out=best)
+        subsequence[start + likely] = best[-1] / items.counts[own]
+        for column, which in enumerate(own):
             if len(items.answers[which]):
-                answer[start + row] = np.isin(items.answers[which], region[row]).mean()
+                answer[start + likely[column]] = np.isin(
+                    items.answers[which], region[:, column]).mean()
     return subsequence, answer
 
 
@@ -254,10 +273,12 @@ def search(batches: Iterable[pa.RecordBatch], space: LatentSpace, items: Items
     names = ["doc_id", "item_id", "cosine", "subsequence", "answer"]
     longest = int(items.counts.max(initial=0))
     for batch in batches:
-        for part in slices(batch, "text", SLICE):
+        for part in slices(batch, "text"):
             words = read_words(part.column("text"))
-            vectors, low, high, text = latent_passages(words, space)
-            bucket, cosines, passage, owner = buckets(words), [], [], []
+            hashes = hash_words(words)
+            bucket = buckets(hashes)
+            vectors, low, high, text = latent_passages(words, bucket, space)
+            cosines, passage, owner = [], [], []
             for start in range(0, len(vectors), 4096):
                 near = vectors[start:start + 4096] @ items.vectors.T
                 row, column = np.divmod(np.flatnonzero(near >= LEAST_COSINE), near.shape[1])
@@ -274,7 +295,7 @@ def search(batches: Iterable[pa.RecordBatch], space: LatentSpace, items: Items
             text = text[passage]
             reach = np.minimum(items.counts[item], longest)
             subsequence, answer = read_closely(
-                hash_words(words), np.maximum(low[passage] - reach, words.bounds[text]),
+                hashes, np.maximum(low[passage] - reach, words.bounds[text]),
                 np.minimum(high[passage] + reach, words.bounds[text + 1]), item, items)
             leak = np.flatnonzero((subsequence >= LEAST_SUBSEQUENCE) & (answer >= LEAST_ANSWER))
             leak = leak[np.lexsort((-subsequence[leak], item[leak], text[leak]))]
