@@ -33,14 +33,14 @@ SEQUENCE_TOKENS = 2048
 WINDOW_SEQUENCES = 32
 END_OF_TEXT = 1
 MAX_QUEUES = 10_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 WORD = re.compile(r"[^ \t\n\r]+")
 
 
 class WordEncoder:
     """Token ids of texts as packed integers, remembering the words it has met.
 
-    For tokenizers that drop white space, so that every word is encoded on its own.
+    For tokenizers that drop white space and case, so that every word is encoded on its own.
     """
 
     def __init__(self, path: str):
@@ -50,18 +50,28 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [WORD.findall(text or "") for text in texts]
+        words = [WORD.findall(lowered(text or "")) for text in texts]
         new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, self.kind).tobytes()
+        ids = [np.array(found.ids, self.kind).tobytes() for found in
+               self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        # Frequent words come early, so what a full table lacks is mostly rare.
+        room = max(0, CACHED_WORDS - len(self.known))
+        self.known.update(zip(new[:room], ids, strict=False))
+        rare = dict(zip(new[room:], ids[room:], strict=True))
+        find = self.known.__getitem__
+        if rare:
+            known = self.known
+            find = lambda word: rare[word] if word in rare else known[word]
         end = np.array([END_OF_TEXT], self.kind).tobytes()
-        return [b"".join([*map(self.known.__getitem__, w), end]) for w in words]
+        return [b"".join([*map(find, w), end]) for w in words]
+
+
+def lowered(text: str) -> str:
+    """A text in lower case, where that cannot change its tokens: it makes more words equal.
+
+    The capital sigma depends on its neighbours, and special tokens are spelled as they are.
+    """
+    return text if "\u03a3" in text or "<|" in text else text.lower()
 
 
 def id_kind(tokenizer: Tokenizer) -> str:
@@ -178,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, targets: Mapping[str, float]
                    window_sequences: int = WINDOW_SEQUENCES) -> DataFrame:
     """Pack every token of ``docs`` into sequences with the target mixture of sources.
 
-    ``tokenizer`` is the path of a tokenizer file that drops white space.  ``targets`` gives the
+    ``tokenizer`` is the path of a tokenizer file that drops white space and case.  ``targets`` gives the
     token share of each source (any scale); left out, sources keep their shares of the corpus.
     Sources missing from ``targets`` come last.  A mixture may have 10,000 sources at most.
 
