@@ -99,8 +99,9 @@ def write_archives(pages: DataFrame, path: str, captured: dt.datetime | None = N
             "page_id"), pages["url"].cast("string").alias("url"), pages["html"],
         F.sha1(F.coalesce(pages["html"], F.lit(""))).alias("digest")), "pages")
     order = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row_no")
-    first = rows.groupBy("digest").agg(F.min(order).alias("first"), F.count("row_no").alias(
-        "n")).where("n > 1").select("digest", "first")
+    # Written first: then the join can spread a payload that very many pages share.
+    first = write_once(rows.groupBy("digest").agg(F.min(order).alias("first"), F.count("row_no").alias(
+        "n")).where("n > 1").select("digest", "first"), "shared_payloads")
     dictionary = train_dictionary(rows)
     linked = rows.join(first, "digest", "left").select(
         "page_id", "url", "html", F.col("first.page_id").alias("refers_to"),
