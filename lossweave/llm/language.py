@@ -26,6 +26,7 @@ from lossweave.sources.tables import read_table
 UNDETERMINED = "und"
 CELL_BITS = 16
 SWITCH_PENALTY = 12.0  # natural log units
+PATH_BYTES = 4 << 20    # texts whose paths are found together
 SCRIPT_SHARE = 0.01    # of its letters that a language has in each script it uses
 # First code points of script ranges; a range ends where the next begins.
 SCRIPTS = [
@@ -166,10 +167,8 @@ def label_batches(batches: Iterable[pa.RecordBatch], model: LanguageModel, penal
                   ) -> Iterator[pa.RecordBatch]:
     """Adds ``lang_pred``, ``score`` and ``spans`` to the other columns; drops the text."""
     languages = np.array([*model.languages, UNDETERMINED], object)
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "text", PATH_BYTES)):
         cut = [(part, split_words(part.column("text"))) for part in slices(batch, "text")]
-        if not cut:
-            continue
         bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(w.bounds)
                                                                 for _, w in cut]))])
         labels = np.zeros(bounds[-1], np.int16)
@@ -242,11 +241,11 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = pa.RecordBatch.from_arrays([batch.column(columns.index("text"))], ["text"])
-            for found in label_batches([text], model, SWITCH_PENALTY):
-                known = pc.and_(
-                    pc.not_equal(found.column("lang_pred"), UNDETERMINED),
-                    pc.greater_equal(found.column("score"), least_score))
-                yield batch.filter(known)
+            known = [pc.and_(pc.not_equal(found.column("lang_pred"), UNDETERMINED),
+                             pc.greater_equal(found.column("score"), least_score))
+                     for found in label_batches([text], model, SWITCH_PENALTY)]
+            if known:
+                yield batch.filter(pa.concat_arrays(known))
 
     return docs.mapInArrow(keep, schema)
 
