@@ -166,6 +166,7 @@ class Mixture:
 def place(batches: Iterable[pa.RecordBatch], mixture: Mixture, sequence: int, kind: str
           ) -> Iterator[pa.RecordBatch]:
     """The pieces of each document with their tokens as little-endian 32-bit integers."""
+    encoder.cache_clear()  # all texts are encoded by now, and later jobs may need the memory
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     for batch in batches:
         for part in slices(batch, "ids"):
