@@ -107,13 +107,18 @@ def element_label(variable: str, idx: int | None) -> str:
     return variable if idx is None else f"{variable}[{idx}]"
 
 
-def draws_wide(draws: DataFrame, size: int = 10, variables: Sequence[str] = SUMMARY_VARIABLES,
+def draws_wide(draws: DataFrame, size: int | None = None, variables: Sequence[str] = SUMMARY_VARIABLES,
                keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One row per draw, one ``name[i]`` column per element, ``size`` elements per vector.
 
-    Columns past a segment's own length are null.  Elements are read straight out of the
+    Without ``size`` it is 10, or the longest vector of ``draws`` if that is longer.  Columns past
+    a segment's own length are null.  Elements are read straight out of the
     arrays, so this is a projection with no pivot and no shuffle.
     """
+    if size is None:
+        longest = draws.agg(F.max(F.greatest(F.size("r_alpha") + 1, F.size("r_beta") + 1,
+                                             F.size("sig2")))).first()[0]
+        size = max(10, longest or 0)
     sources = {"alpha": anchored_alpha(F.col("r_alpha")),
                "beta": anchored_beta(F.col("r_beta")),
                "sig2": F.col("sig2"),

@@ -3,18 +3,17 @@
 Predictive distributions here are equal-weight mixtures over a segment's draws of
 LogNormal(mu, sig).  Their quantiles are found without sampling, as native Spark jobs:
 
-* The p-quantile of the mixture lies between the smallest and the largest component
-  p-quantile, ``mu + sig * z_p``; that bracket is the start.
+* The first bracket comes from quantiles over components of each component's own quantiles,
+  chosen so that the mixture's quantile must lie between them.  A few extremely wide components
+  cannot stretch it.
 * Each refinement round evaluates the mixture distribution function at evenly spaced points
   of every bracket (one join of the points to the components and a grouped average of the
   normal distribution function), then keeps the sub-interval where it crosses p.
-* After the last round the crossing is interpolated linearly.
+* Rounds go on until the widest bracket is below a tolerance on the log scale; the crossing is
+  then interpolated linearly.
 
-With 8 intervals and five rounds a bracket shrinks 32,768-fold before interpolation, far
-inside a relative tolerance of 1e-3 on the money scale.  The work is (intervals + 1) x rounds
-distribution-function evaluations per component: 45 here, against 99 for 32 intervals and
-three rounds with the same shrink, at the cost of two more (co-partitioned) join rounds.  The components of a group are one segment's
-draws, whose number the sampler settings fix, so no group grows with the data.
+The components of a group are one segment's draws, whose number the sampler settings fix, so no
+group grows with the data.
 
 Totals over accident years have no closed-form distribution; they are simulated per draw with
 keyed noise and summarized with ``percentile_approx``, which aggregates partially on the map
@@ -23,10 +22,11 @@ side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossweave.functions.numeric import keyed_normal, normal_cdf
@@ -66,14 +66,36 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
                                            for i, p in enumerate(probs)])
 
 
+def _share_reaches(value: Column, share: float) -> Column:
+    """The smallest observed value that at least ``share`` of the rows do not exceed."""
+    return F.expr(f"percentile_disc({share!r}) WITHIN GROUP (ORDER BY {value})")
+
+
+def _first_bracket(low: Callable[[float], str], high: Callable[[float], str], p: float) -> Column:
+    """A bracket of the mixture's p-quantile that a few extreme components cannot stretch.
+
+    ``low(a)`` and ``high(a)`` are SQL expressions for bounds of a component's own a-quantile.
+    With a = sqrt(p), a share a of the components has probability a below the upper end, so the
+    mixture has a * a = p there at least.  The lower end is the mirror image.
+    """
+    a, b = math.sqrt(p), math.sqrt(1 - p)
+    return F.struct(F.lit(float(p)).alias("p"),
+                    (-_share_reaches(f"-({low(1 - b)})", b)).alias("lo"),
+                    _share_reaches(high(a), a).alias("hi"))
+
+
 def _refine(brackets: DataFrame, evaluate, group_cols: list[str], points: int,
-            rounds: int) -> DataFrame:
+            tolerance: float) -> DataFrame:
     """Shrink per-(group, p) brackets [lo, hi] around the crossing of a monotone CDF and p.
 
     ``evaluate(pts)`` takes rows (group, p, j, t) and returns (group, p, j, t, ft) with ft the
-    distribution function at t.  Returns (group, p, t) with t interpolated in the last bracket.
+    distribution function at t.  Each round divides every bracket by ``points``; there are as
+    many as the widest bracket needs to get below ``tolerance``.  Returns (group, p, t) with t
+    interpolated in the last bracket.
     """
-    for _ in range(rounds):
+    brackets = cut_lineage(brackets)
+    widest = brackets.agg(F.max(F.col("hi") - F.col("lo"))).first()[0] or tolerance
+    for _ in range(max(1, math.ceil(math.log(widest / tolerance, points)))):
         pts = brackets.select(*group_cols, "p", "lo", "hi",
                               F.explode(F.sequence(F.lit(0), F.lit(points))).alias("j"))
         pts = pts.select(*group_cols, "p", "j", (F.col("lo") + (F.col("hi") - F.col("lo"))
@@ -102,7 +124,7 @@ def _explode_brackets(bounds: DataFrame, group_cols: list[str], n: int) -> DataF
 
 def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
                       probs: Sequence[float], mu: str = "mu", sig: str = "sig",
-                      points: int = 8, rounds: int = 5) -> DataFrame:
+                      points: int = 8, tolerance: float = 0.005) -> DataFrame:
     """Quantiles of the equal-weight mixture of LogNormal(mu, sig) components per group.
 
     ``components`` has one row per (group, component).  Returns ``(group, p, value)`` rows,
@@ -114,12 +136,9 @@ def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
     # Every bracket point meets every component of its group: pin the partition count and
     # co-partition both sides on the group, so the join shuffles neither again.
     comp = cut_lineage(spread(comp, *group_cols))
-    zs = {p: NormalDist().inv_cdf(p) for p in probs}
+    own = lambda a: f"_mu + _sig * ({NormalDist().inv_cdf(a)!r}D)"
     bounds = comp.groupBy(*group_cols).agg(*[
-        F.struct(F.lit(float(p)).alias("p"),
-                 F.min(F.col("_mu") + F.col("_sig") * F.lit(z)).alias("lo"),
-                 F.max(F.col("_mu") + F.col("_sig") * F.lit(z)).alias("hi")).alias(f"_b{i}")
-        for i, (p, z) in enumerate(zs.items())])
+        _first_bracket(own, own, p).alias(f"_b{i}") for i, p in enumerate(probs)])
 
     def evaluate(pts: DataFrame) -> DataFrame:
         cdf = normal_cdf((F.col("t") - F.col("_mu")) / F.col("_sig"))
@@ -127,8 +146,8 @@ def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
         return joined.groupBy(*group_cols, "p", "j").agg(F.first("t").alias("t"),
                                                          F.avg("_f").alias("ft"))
 
-    found = _refine(_explode_brackets(bounds, group_cols, len(zs)), evaluate, group_cols,
-                    points, rounds)
+    found = _refine(_explode_brackets(bounds, group_cols, len(probs)), evaluate,
+                    group_cols, points, tolerance)
     return found.select(*group_cols, "p", F.exp("t").alias("value"))
 
 
@@ -230,7 +249,7 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
                                      reps: int = 1000, heavy_factor: int = 8,
                                      seed: int = DEFAULT_SEED,
                                      keys: Sequence[str] = DEFAULT_KEYS, step: float = 0.01,
-                                     points: int = 32, rounds: int = 3) -> DataFrame:
+                                     points: int = 32, tolerance: float = 0.005) -> DataFrame:
     """Quantiles of the predictive total ultimate loss of each segment.
 
     For a draw, the total T is the sum over accident years of independent LogNormal(mu_a, sig)
@@ -269,16 +288,11 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
     comps = comps.select(*keys, *DRAW_KEYS, "_sig", "_mus",
                          *[F.try_element_at("_mus", F.lit(k)).alias(f"_m{k}")
                            for k in range(1, n_terms + 1)])
-    zs = {p: NormalDist().inv_cdf(p) for p in probs}
-    top = F.array_max("_mus")
-    # For every draw the p-quantile of the max lies in [top + sig z_p, top + sig z_{p^(1/W)}].
+    # For every draw the a-quantile of the max lies in [top + sig z_a, top + sig z_{a^(1/W)}].
+    least = lambda a: f"array_max(_mus) + _sig * ({NormalDist().inv_cdf(a)!r}D)"
+    most = lambda a: least(a ** (1.0 / n_terms))
     bounds = comps.groupBy(*keys).agg(*[
-        F.struct(F.lit(float(p)).alias("p"),
-                 F.min(top + F.col("_sig") * F.lit(z)).alias("lo"),
-                 F.greatest(F.max(top + F.col("_sig")
-                                  * F.lit(NormalDist().inv_cdf(p ** (1.0 / n_terms)))),
-                            F.min(top + F.col("_sig") * F.lit(z))).alias("hi"))
-        .alias(f"_b{i}") for i, (p, z) in enumerate(zs.items())],
+        _first_bracket(least, most, p).alias(f"_b{i}") for i, p in enumerate(probs)],
         F.max(F.size("_mus")).alias("_w"), F.count(F.lit(1)).alias("_n_draws"))
 
     def max_evaluate(pts: DataFrame) -> DataFrame:
@@ -286,7 +300,8 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
         return joined.groupBy(*keys, "p", "j").agg(F.first("t").alias("t"),
                                                    F.avg("_f").alias("ft"))
 
-    u_max = _refine(_explode_brackets(bounds, keys, len(zs)), max_evaluate, keys, points, rounds)
+    u_max = _refine(_explode_brackets(bounds, keys, len(probs)), max_evaluate, keys, points,
+                    tolerance)
     meta = bounds.select(*keys, "_w", "_n_draws")
     grid_n = F.ceil(F.log(F.col("_w").cast("double")) / F.lit(step)).cast("int") + 1
     starts = u_max.join(meta, keys).select(*keys, "p", F.col("t").alias("_lo"),
@@ -329,8 +344,9 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
              .withColumn("_gap", F.sum(F.coalesce("_d", F.lit(0.0))).over(upto)
                          / F.col("_n_draws"))
              .withColumn("ft", F.col("_fmax") - F.col("_gap")))
-    crossing = curve.groupBy(*keys, "p").agg(
-        F.min(F.when(F.col("ft") >= F.col("p"), F.col("j"))).alias("_jc"))
+    # Sampling noise may leave the curve just below p at the last point, which bounds the total.
+    crossing = curve.groupBy(*keys, "p").agg(F.coalesce(
+        F.min(F.when(F.col("ft") >= F.col("p"), F.col("j"))), F.max("j")).alias("_jc"))
     ends = curve.join(crossing, [*keys, "p"]).where(
         (F.col("j") == F.col("_jc")) | (F.col("j") == F.col("_jc") - 1))
     found = ends.groupBy(*keys, "p").agg(

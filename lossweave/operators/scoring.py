@@ -168,11 +168,14 @@ def cumulative_prediction(seed: int, keys: Sequence[str], stream: str = "cum_pre
 
 
 def with_predictions(pairs: DataFrame, seed: int = DEFAULT_SEED,
-                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Add ``cum_pred`` and ``inc_pred`` (cum_pred minus the same draw's cum_pred at dev - 1)."""
+                     keys: Sequence[str] = DEFAULT_KEYS, stream: str = "cum_pred") -> DataFrame:
+    """Add ``cum_pred`` and ``inc_pred`` (cum_pred minus the same draw's cum_pred at dev - 1).
+
+    Each query names its own noise ``stream``, so predictions of two queries are independent.
+    """
     keys = list(keys)
-    cum = cumulative_prediction(seed, keys)
-    prev = cumulative_prediction(seed, keys, lag_offset=1)
+    cum = cumulative_prediction(seed, keys, stream)
+    prev = cumulative_prediction(seed, keys, stream, lag_offset=1)
     return (pairs.withColumn("cum_pred", cum)
             .withColumn("inc_pred", F.when(F.col("dev") == 1, F.col("cum_pred"))
                         .otherwise(F.col("cum_pred") - prev)))
@@ -190,7 +193,7 @@ def predict_cumulative(cells: DataFrame, draws: DataFrame, seed: int = DEFAULT_S
     keys = list(keys)
     pairs = grid_pairs(cells, draws, keys)
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", "mu", F.col("sig_v").alias("sig"),
-                        cumulative_prediction(seed, keys).alias("cum_pred"))
+                        cumulative_prediction(seed, keys, "predict_cumulative").alias("cum_pred"))
 
 
 def cumulative_residuals(cells: DataFrame, draws: DataFrame, seed: int = DEFAULT_SEED,
@@ -198,7 +201,7 @@ def cumulative_residuals(cells: DataFrame, draws: DataFrame, seed: int = DEFAULT
     """Actual minus predicted cumulative loss, in money; null where the actual is unknown."""
     keys = list(keys)
     pairs = grid_pairs(cells, draws, keys).withColumn("cum_pred",
-                                                      cumulative_prediction(seed, keys))
+                                                      cumulative_prediction(seed, keys, "cumulative_residuals"))
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", F.col("rpt_loss").alias("actual"),
                         "cum_pred", (F.col("rpt_loss") - F.col("cum_pred")).alias("cum_residual"))
 
@@ -207,7 +210,8 @@ def predict_incremental(cells: DataFrame, draws: DataFrame, seed: int = DEFAULT_
                         keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Each draw's predicted cumulative path turned into predicted increments per lag."""
     keys = list(keys)
-    pairs = with_predictions(grid_pairs(cells, draws, keys), seed, keys)
+    pairs = with_predictions(grid_pairs(cells, draws, keys), seed, keys,
+                             "predict_incremental")
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", "cum_pred", "inc_pred")
 
 
@@ -215,7 +219,8 @@ def incremental_residuals(cells: DataFrame, draws: DataFrame, seed: int = DEFAUL
                           keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Actual increment minus predicted increment for every grid cell and draw."""
     keys = list(keys)
-    pairs = with_predictions(grid_pairs(cells, draws, keys), seed, keys)
+    pairs = with_predictions(grid_pairs(cells, draws, keys), seed, keys,
+                             "incremental_residuals")
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", actual_increment().alias("inc_actual"),
                         "inc_pred", (actual_increment() - F.col("inc_pred")).alias("inc_residual"))
 
@@ -224,7 +229,8 @@ def score_cells(cells: DataFrame, draws: DataFrame, seed: int = DEFAULT_SEED,
                 keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """All per-cell scores of every grid cell under every draw, from one cum_pred per row."""
     keys = list(keys)
-    pairs = with_predictions(grid_pairs(cells, draws, keys), seed, keys)
+    pairs = with_predictions(grid_pairs(cells, draws, keys), seed, keys,
+                             "score_cells")
     return pairs.select(
         *keys, *DRAW_KEYS, "acc", "dev", "mu", F.col("sig_v").alias("sig"),
         log_likelihood_column().alias("log_lik"), "cum_pred",

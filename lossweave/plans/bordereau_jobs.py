@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossweave.operators import cells as C
-from lossweave.session import output_root
+from lossweave.session import fresh_path, output_root
 from lossweave.sources import bordereau as B
 from lossweave.sources import sinks
 from lossweave.sources.tables import read_table
@@ -25,7 +25,7 @@ def ingest_bordereau_text(spark: SparkSession, data_dir: str,
     (segment, measure, ay, source) and ``quarantine`` (rejected files' lines with reasons).
     Every folder is replaced on a rerun.  Returns the accepted rows as read back.
     """
-    root = f"{out_dir or output_root(spark)}/bordereau"
+    root = f"{out_dir or fresh_path(output_root(spark), "run")}/bordereau"
     lines = read_table(spark, data_dir, "triangle_lines", list(B.LINE_COLUMNS))
     classified = B.classify_lines(lines)
     sinks.write_parquet(B.quarantined_lines(classified, lines), f"{root}/quarantine")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossweave.operators import draws as P
 from lossweave.plans.inputs import portfolio_draws
-from lossweave.session import output_root
+from lossweave.session import fresh_path, output_root
 from lossweave.sources import sinks
 
 KEYS = ("segment_id",)
@@ -68,7 +68,7 @@ def export_draws(spark: SparkSession, data_dir: str, path: str | None = None,
     Long form by default, partitioned by variable; ``wide=True`` writes the sanitized wide
     layout instead.  A rerun replaces the earlier export.
     """
-    path = path or f"{output_root(spark)}/draws_export"
+    path = path or fresh_path(output_root(spark), "draws_export")
     if wide:
         sinks.write_parquet(sanitize_columns(spark, data_dir), path)
         return spark.read.parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossweave.operators import transactions as T
-from lossweave.session import output_root
+from lossweave.session import fresh_path, output_root
 from lossweave.sources import sinks
 from lossweave.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def validate_transactions(spark: SparkSession, data_dir: str,
     counts are computed from the classified rows after they are written, so the ledger is
     classified once.
     """
-    out_dir = out_dir or output_root(spark)
+    out_dir = out_dir or fresh_path(output_root(spark), "run")
     ledger = read_table(spark, data_dir, "claim_transactions")
     claims = read_table(spark, data_dir, "claims", CLAIM_COLUMNS)
     policies = read_table(spark, data_dir, "policies", ["policy_id"])

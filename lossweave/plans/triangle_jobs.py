@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossweave.operators import cells as C
 from lossweave.operators import development as D
 from lossweave.plans.inputs import portfolio_cells, portfolio_clean_cells
-from lossweave.session import output_root
+from lossweave.session import fresh_path, output_root
 from lossweave.sources import sinks
 from lossweave.sources.triangles import read_portfolio_triangles
 
@@ -21,7 +21,7 @@ def assemble_cells(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``<out>/cells`` (the cell table) and ``<out>/cell_parse_report`` (per segment and
     measure, the number of unreadable years and amounts), replacing earlier output.
     """
-    out_dir = out_dir or output_root(spark)
+    out_dir = out_dir or fresh_path(output_root(spark), "run")
     rpt, paid, premium = read_portfolio_triangles(spark, data_dir)
     cells = C.assemble_cells(rpt, paid, premium, KEYS)
     report = C.triangle_parse_report(rpt, "rpt_loss", KEYS).unionByName(
@@ -114,3 +114,13 @@ def split_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(prov.select(*KEYS, F.lit(measure).alias("measure"),
                                  C.parse_year(F.col("ay")).alias("ay"), "source"))
     return parts[0].unionByName(parts[1])
+
+
+def paid_to_reported_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid over reported cumulative loss of every cell, a check of case-reserve adequacy.
+
+    Equal rows count once; conflicting values of one cell stay apart.  The ratio is null where a
+    loss is unknown or nothing is reported.
+    """
+    cells = portfolio_cells(spark, data_dir).select(*KEYS, "acc", "dev", "rpt_loss", "paid_loss")
+    return cells.distinct().withColumn("paid_to_rpt", F.try_divide("paid_loss", "rpt_loss"))

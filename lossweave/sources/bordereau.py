@@ -25,7 +25,7 @@ def tokenized_lines(lines: DataFrame) -> DataFrame:
             .withColumn("_text", text)
             .where(F.col("_text") != "")
             .select("file_name", "line_no",
-                    F.regexp_extract("file_name", r"seg([0-9]+)", 1).cast("bigint")
+                    F.regexp_extract("file_name", r"seg([0-9]+)", 1).try_cast("bigint")
                     .alias("segment_id"),
                     F.regexp_extract("file_name", r"_(rpt_loss|paid_loss)\.txt$", 1)
                     .alias("measure"),
@@ -36,17 +36,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its own problem (``reason``) and whether its file is accepted.
 
     Reasons: ``token_count`` (not exactly 12 tokens), ``not_integer`` (a token that is not a
-    whole number), ``bad_file_name`` (no segment or measure in the name), ``duplicate_year``
+    whole number), ``year_out_of_range`` (of the accident or source year),
+    ``bad_file_name`` (no segment or measure in the name), ``duplicate_year``
     (the accident year appears on another line of the file).
     """
     tok = tokenized_lines(lines)
-    year = F.when(F.col("tokens")[0].rlike(INTEGER), F.col("tokens")[0].cast("int"))
+    year = F.when(F.col("tokens")[0].rlike(INTEGER), F.col("tokens")[0].try_cast("int"))
     per_file = Window.partitionBy("file_name")
     per_year = Window.partitionBy("file_name", "_year")
     reason = (F.when(F.col("segment_id").isNull() | (F.col("measure") == ""),
                      F.lit("bad_file_name"))
               .when(F.size("tokens") != N_TOKENS, F.lit("token_count"))
               .when(~F.forall("tokens", lambda t: t.rlike(INTEGER)), F.lit("not_integer"))
+              .when(year.isNull() | F.col("tokens")[N_TOKENS - 1].try_cast("int").isNull(),
+                    F.lit("year_out_of_range"))
               .when(F.count(F.lit(1)).over(per_year) > 1, F.lit("duplicate_year")))
     classified = tok.withColumn("_year", year).withColumn("reason", reason)
     return classified.withColumn(

@@ -110,6 +110,6 @@ def save_fit_timestamp(spark: SparkSession, table: str = "timestamp",
                        when: dt.datetime | None = None) -> DataFrame:
     """Replace a one-row table holding the fit time: local time, no zone, whole seconds."""
     when = (when or dt.datetime.now()).replace(microsecond=0)
-    row = spark.range(1).select(F.lit(when).cast("timestamp_ntz").alias("timestamp"))
+    row = spark.range(1).select(F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz").alias("timestamp"))
     save_table(row, table)
     return spark.table(table)

@@ -112,3 +112,17 @@ def test_ultimate_quantiles_are_ordered_and_reserves_subtract_latest(spark):
     for r in res:
         u = ult[(r.segment_id, r.acc)]
         assert r.q50 == pytest.approx(u.q50 - r.latest, rel=1e-12, abs=1e-9)
+
+
+def test_one_extreme_component_does_not_disturb_the_mixture(spark):
+    rng = np.random.default_rng(6)
+    mu, sig = rng.normal(10, 1, 100), rng.uniform(0.1, 0.5, 100)
+    sig[40] = 300_000.0
+    rows = [(1, float(m), float(s)) for m, s in zip(mu, sig, strict=True)]
+    probs = (0.05, 0.25, 0.5, 0.75, 0.95)
+    found = Q.mixture_quantiles(spark.createDataFrame(rows, "g long, mu double, sig double"),
+                                ["g"], probs).collect()
+    cdf = lambda t: np.mean([NormalDist(m, s).cdf(t) for m, s in zip(mu, sig, strict=True)])
+    assert len(found) == len(probs)
+    for row in found:
+        assert cdf(np.log(row.value) - 0.01) <= row.p <= cdf(np.log(row.value) + 0.01)
