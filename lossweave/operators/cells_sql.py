@@ -163,3 +163,45 @@ SELECT a.segment_id, a.acc, a.dev,
        CASE WHEN count(b.inc_paid_loss) = a.dev THEN sum(b.inc_paid_loss) END AS cum_paid_loss
 FROM inc a JOIN inc b ON b.segment_id = a.segment_id AND b.acc = a.acc AND b.dev <= a.dev
 GROUP BY a.segment_id, a.acc, a.dev"""
+
+CHAIN_LADDER_RESERVES = CELLS_CTE.rstrip() + """,
+known AS (
+  SELECT segment_id, acc, dev,
+         CASE WHEN lo = hi AND acc - min(acc) OVER seg + dev
+                           <= max(acc) OVER seg - min(acc) OVER seg + 1 THEN lo END AS loss,
+         max(dev) OVER seg AS last_lag
+  FROM (SELECT segment_id, acc, dev, min(rpt_loss) AS lo, max(rpt_loss) AS hi
+        FROM cells GROUP BY ALL)
+  WINDOW seg AS (PARTITION BY segment_id)
+),
+factor AS (
+  SELECT a.segment_id, a.dev, sum(b.loss) / nullif(sum(a.loss), 0) AS f
+  FROM known a
+  JOIN known b ON b.segment_id = a.segment_id AND b.acc = a.acc AND b.dev = a.dev + 1
+  WHERE a.loss IS NOT NULL AND b.loss IS NOT NULL
+  GROUP BY ALL
+),
+years AS (
+  SELECT segment_id, acc, any_value(last_lag) AS last_lag,
+         max(dev) FILTER (WHERE loss IS NOT NULL) AS latest_dev,
+         arg_max(loss, dev) FILTER (WHERE loss IS NOT NULL) AS latest
+  FROM known GROUP BY ALL
+),
+projected AS (
+  SELECT y.segment_id, y.acc, y.latest_dev, y.latest,
+         CASE WHEN y.latest_dev = y.last_lag THEN y.latest
+              WHEN count(f.f) = y.last_lag - y.latest_dev THEN y.latest * product(f.f)
+         END AS ultimate
+  FROM years y
+  LEFT JOIN factor f ON f.segment_id = y.segment_id AND f.dev >= y.latest_dev
+  GROUP BY y.segment_id, y.acc, y.latest_dev, y.latest, y.last_lag
+)
+SELECT *, ultimate - latest AS reserve FROM projected"""
+
+# Current premium per accident year, null where the latest figure is null.
+WRITE_INPUTS = """
+SELECT segment_id, ay, premium
+FROM (SELECT *, row_number() OVER (PARTITION BY segment_id, ay
+                                   ORDER BY as_of DESC, premium DESC NULLS LAST) AS rn
+      FROM earned_premium)
+WHERE rn = 1"""

@@ -31,14 +31,15 @@ from pyspark.sql import functions as F
 
 from lossweave.functions.numeric import keyed_normal, normal_cdf
 from lossweave.functions.partitioning import cut_lineage, spread
-from lossweave.operators.cells import DEFAULT_KEYS, with_indices
+from lossweave.operators.cells import DEFAULT_KEYS, grid_frame, with_indices
 from lossweave.operators.draws import DRAW_KEYS
 from lossweave.operators.scoring import (
     DEFAULT_SEED,
     diagonal_pairs,
-    fitting_draws,
+    draws_fit_triangle,
     grid_pairs,
     pair_cells_with_draws,
+    prepared_draws,
     year_rows,
 )
 
@@ -180,6 +181,26 @@ def approx_full_mu_quantiles(cells: DataFrame, draws: DataFrame,
     return approx_quantiles(pairs, [*keys, "acc", "dev"], "mu", probs, accuracy)
 
 
+def reserve_runoff(cells: DataFrame, draws: DataFrame,
+                   probs: Sequence[float] = (0.05, 0.5, 0.95),
+                   keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Quantiles over draws of the loss expected to emerge in each future calendar year.
+
+    A future cell's emergence is its exp(mu) minus that of the lag before, free of prediction
+    noise.  A draw's emergence is summed over the future cells of a calendar year.
+    """
+    keys = list(keys)
+    future = grid_frame(cells, keys).where(F.col("cal") > F.col("current_cal"))
+    pairs = pair_cells_with_draws(future, prepared_draws(draws, keys), keys)
+    before = (F.col("log_prem") + F.col("log_elr") + F.col("alpha_v")
+              + F.try_element_at("beta", F.col("dev") - 1))
+    per_draw = pairs.groupBy(
+        *keys, *DRAW_KEYS, (F.col("min_acc") + F.col("cal") - 1).cast("int").alias("cal_year")).agg(
+        F.count(F.lit(1)).alias("n_cells"), F.sum(F.exp("mu") - F.exp(before)).alias("_emerging"))
+    found = exact_quantiles(per_draw, [*keys, "cal_year", "n_cells"], "_emerging", probs)
+    return found.drop("n").select(*keys, "cal_year", "n_cells", *[_qname(p) for p in probs])
+
+
 def ultimate_loss_quantiles(cells: DataFrame, draws: DataFrame,
                             probs: Sequence[float] = (0.25, 0.5, 0.75),
                             keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -219,7 +240,7 @@ def holdout_interval_coverage(cells: DataFrame, draws: DataFrame, level: float =
     keys = list(keys)
     lo_p, hi_p = (1 - level) / 2, 1 - (1 - level) / 2
     held = with_indices(cells, keys).where(F.col("cal") > F.col("current_cal"))
-    pairs = pair_cells_with_draws(held, fitting_draws(draws, cells, keys), keys)
+    pairs = pair_cells_with_draws(held, prepared_draws(draws, keys), keys)
     group = [*keys, "acc", "dev"]
     bounds = quantile_columns(mixture_quantiles(pairs, group, (lo_p, hi_p), "mu", "sig_v"),
                               group, (lo_p, hi_p))
@@ -276,8 +297,9 @@ def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
     per_seg = years.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("acc_idx", "_lp"))),
                     lambda s: s["_lp"]).alias("_log_prem"),
-        F.max("n_lags").alias("_n_lags"))
-    prepared = fitting_draws(draws, cells, keys).join(per_seg, keys)
+        F.max("current_cal").alias("_n_years"), F.max("n_lags").alias("_n_lags"))
+    prepared = prepared_draws(draws, keys).join(per_seg, keys).where(
+        draws_fit_triangle("_n_years", "_n_lags"))
     comps = prepared.select(
         *keys, *DRAW_KEYS,
         F.element_at("sig", F.col("_n_lags")).alias("_sig"),

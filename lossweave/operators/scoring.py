@@ -37,26 +37,24 @@ EFFECT_PRIOR = (0.0, 3.162)
 VARIANCE_PRIOR = (0.01, 0.01)
 
 
-def segment_dimensions(cells: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Distinct accident years and lags per segment: ``(keys, n_years, n_lags)``."""
-    return cells.groupBy(*keys).agg(F.count_distinct("acc").cast("int").alias("n_years"),
-                                    F.count_distinct("dev").cast("int").alias("n_lags"))
+def prepared_draws(draws: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Draws with alpha, beta and sig, hash-partitioned by segment.
 
+    Exact repeats of a (keys, chain, draw) row count once; the partitioning that finds them also
+    serves the join to the cells.
+    """
+    keys = list(keys)
+    return with_parameters(draws.repartition(*keys).dropDuplicates([*keys, *DRAW_KEYS]))
 
-def fitting_draws(draws: DataFrame, cells: DataFrame,
-                  keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Draws of segments whose arrays fit the triangle, with alpha, beta and sig added.
 
-    A segment's draws are kept when ``r_alpha`` has W - 1, ``r_beta`` D - 1 and ``sig2`` D
-    elements, W and D being the segment's distinct years and lags.  Exact repeats of a
-    (keys, chain, draw) row count once.
+def draws_fit_triangle(n_years: str = "current_cal", n_lags: str = "n_lags") -> Column:
+    """Whether a draw's arrays have one element per accident year and lag of the triangle.
+
+    Written as differences, which keeps the sizes out of the join keys: as keys they would make
+    Spark shuffle cells and draws again.
     """
-    keys = list(keys)
-    dims = segment_dimensions(cells, keys)
-    ok = ((F.size("r_alpha") == F.col("n_years") - 1) & (F.size("r_beta") == F.col("n_lags") - 1)
-          & (F.size("sig2") == F.col("n_lags")))
-    unique = draws.dropDuplicates([*keys, *DRAW_KEYS])
-    return with_parameters(unique.join(dims, keys).where(ok)).drop("n_years", "n_lags")
+    return ((F.size("alpha") - F.col(n_years) == 0) & (F.size("beta") - F.col(n_lags) == 0)
+            & (F.size("sig") - F.col(n_lags) == 0))
 
 
 def _pair_columns(keys: Sequence[str]) -> list[Column]:
@@ -68,14 +66,16 @@ def _pair_columns(keys: Sequence[str]) -> list[Column]:
 
 def pair_cells_with_draws(cells: DataFrame, draws: DataFrame,
                           keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Join indexed cells (``acc_idx``, ``dev``, ``premium``) to prepared draws.
+    """Join indexed cells to the prepared draws of their segment that fit its triangle.
 
+    Cells carry ``acc_idx``, ``dev``, ``premium`` and their segment's ``current_cal`` and ``n_lags``.
     Adds ``log_prem``, ``log_elr``, ``alpha_v`` = alpha[acc_idx], ``beta_v`` = beta[dev],
     ``sig_v`` = sig[dev] and ``mu`` = log_prem + log_elr + alpha + beta (in that order).
     ``beta_v``, ``sig_v`` and ``mu`` are null when ``dev`` is null.
     """
     keys = list(keys)
-    pairs = cells.join(draws.select(*keys, *DRAW_KEYS, "log_elr", "alpha", "beta", "sig"), keys)
+    pairs = cells.join(draws.select(*keys, *DRAW_KEYS, "log_elr", "alpha", "beta", "sig"),
+                       keys).where(draws_fit_triangle())
     pairs = pairs.select("*", F.log("premium").alias("log_prem"), *_pair_columns(keys))
     return pairs.withColumn(
         "mu", F.col("log_prem") + F.col("log_elr") + F.col("alpha_v") + F.col("beta_v"))
@@ -85,7 +85,7 @@ def attach_parameters(cells: DataFrame, draws: DataFrame,
                       keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Every clean cell paired with every fitting draw of its segment and its parameters."""
     keys = list(keys)
-    pairs = pair_cells_with_draws(with_indices(cells, keys), fitting_draws(draws, cells, keys),
+    pairs = pair_cells_with_draws(with_indices(cells, keys), prepared_draws(draws, keys),
                                   keys)
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", "log_prem", "log_elr",
                         F.col("alpha_v").alias("alpha"), F.col("beta_v").alias("beta"),
@@ -96,7 +96,7 @@ def linear_predictor(cells: DataFrame, draws: DataFrame,
                      keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """``mu = log_prem + log_elr + alpha[acc_idx] + beta[dev]`` per clean cell and draw."""
     keys = list(keys)
-    pairs = pair_cells_with_draws(with_indices(cells, keys), fitting_draws(draws, cells, keys),
+    pairs = pair_cells_with_draws(with_indices(cells, keys), prepared_draws(draws, keys),
                                   keys)
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", "log_prem", "log_elr",
                         F.col("alpha_v").alias("alpha"), F.col("beta_v").alias("beta"), "mu")
@@ -106,7 +106,7 @@ def grid_pairs(cells: DataFrame, draws: DataFrame, keys: Sequence[str] = DEFAULT
                ) -> DataFrame:
     """Every complete-grid cell paired with every fitting draw of its segment."""
     keys = list(keys)
-    return pair_cells_with_draws(grid_frame(cells, keys), fitting_draws(draws, cells, keys), keys)
+    return pair_cells_with_draws(grid_frame(cells, keys), prepared_draws(draws, keys), keys)
 
 
 def full_mu(cells: DataFrame, draws: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -124,7 +124,7 @@ def training_mu(cells: DataFrame, draws: DataFrame, keys: Sequence[str] = DEFAUL
     indexed = with_indices(cells, keys).where(F.col("cal") <= F.col("current_cal"))
     indexed = indexed.withColumn(
         "rowid", F.row_number().over(Window.partitionBy(*keys).orderBy("dev", "acc")).cast("int"))
-    pairs = pair_cells_with_draws(indexed, fitting_draws(draws, cells, keys), keys)
+    pairs = pair_cells_with_draws(indexed, prepared_draws(draws, keys), keys)
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", "rowid", "mu")
 
 
@@ -201,7 +201,8 @@ def cumulative_residuals(cells: DataFrame, draws: DataFrame, seed: int = DEFAULT
     """Actual minus predicted cumulative loss, in money; null where the actual is unknown."""
     keys = list(keys)
     pairs = grid_pairs(cells, draws, keys).withColumn("cum_pred",
-                                                      cumulative_prediction(seed, keys, "cumulative_residuals"))
+                                                      cumulative_prediction(
+                                                          seed, keys, "cumulative_residuals"))
     return pairs.select(*keys, *DRAW_KEYS, "acc", "dev", F.col("rpt_loss").alias("actual"),
                         "cum_pred", (F.col("rpt_loss") - F.col("cum_pred")).alias("cum_residual"))
 
@@ -264,7 +265,7 @@ def diagonal_pairs(cells: DataFrame, draws: DataFrame, diagonal: str,
     dev = DIAGONALS[diagonal]()
     years = year_rows(cells, keys).withColumn(
         "dev", F.when((dev >= 1) & (dev <= F.col("n_lags")), dev).cast("int"))
-    return pair_cells_with_draws(years, fitting_draws(draws, cells, keys), keys)
+    return pair_cells_with_draws(years, prepared_draws(draws, keys), keys)
 
 
 def predict_diagonal(cells: DataFrame, draws: DataFrame, diagonal: str,
@@ -334,7 +335,7 @@ def predictive_tail_probability(cells: DataFrame, draws: DataFrame,
                                 keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """P(predicted reported loss > actual) per known cell, averaged over the draws."""
     keys = list(keys)
-    pairs = pair_cells_with_draws(with_indices(cells, keys), fitting_draws(draws, cells, keys),
+    pairs = pair_cells_with_draws(with_indices(cells, keys), prepared_draws(draws, keys),
                                   keys)
     z = (F.log("rpt_loss") - F.col("mu")) / F.col("sig_v")
     return pairs.groupBy(*keys, "acc", "dev").agg(
@@ -348,7 +349,7 @@ def residual_by_calendar_year(cells: DataFrame, draws: DataFrame,
     keys = list(keys)
     pairs = pair_cells_with_draws(
         with_indices(cells, keys).where(F.col("cal") <= F.col("current_cal")),
-        fitting_draws(draws, cells, keys), keys)
+        prepared_draws(draws, keys), keys)
     r = (F.log("rpt_loss") - F.col("mu")) / F.col("sig_v")
     return pairs.groupBy(*keys, "cal").agg(F.count(F.lit(1)).alias("n"),
                                            F.avg(r).alias("mean_r"),
@@ -365,7 +366,7 @@ def waic_by_segment(cells: DataFrame, draws: DataFrame,
     keys = list(keys)
     pairs = pair_cells_with_draws(
         with_indices(cells, keys).where(F.col("cal") <= F.col("current_cal")),
-        fitting_draws(draws, cells, keys), keys).withColumn("log_lik", log_likelihood_column())
+        prepared_draws(draws, keys), keys).withColumn("log_lik", log_likelihood_column())
     cell = Window.partitionBy(*keys, "acc", "dev")
     per_cell = (pairs.withColumn("_max", F.max("log_lik").over(cell))
                 .groupBy(*keys, "acc", "dev")

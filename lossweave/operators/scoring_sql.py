@@ -117,3 +117,17 @@ SELECT segment_id, acc, count(*) AS n,
        quantile_cont(exp(mu), 0.05) AS q05, quantile_cont(exp(mu), 0.5) AS q50,
        quantile_cont(exp(mu), 0.95) AS q95
 FROM gp WHERE dev = n_lags GROUP BY segment_id, acc"""
+
+RESERVE_RUNOFF = PAIRS_CTE + """
+SELECT segment_id, cal_year, any_value(n) AS n_cells, quantile_cont(total, 0.05) AS q05,
+       quantile_cont(total, 0.5) AS q50, quantile_cont(total, 0.95) AS q95
+FROM (SELECT b.segment_id, b.chain, b.draw, CAST(f.first_acc + b.cal - 1 AS INTEGER) AS cal_year,
+             count(*) AS n, sum(exp(b.mu) - exp(a.mu)) AS total
+      FROM gp b
+      JOIN gp a ON a.segment_id = b.segment_id AND a.chain = b.chain AND a.draw = b.draw
+               AND a.acc = b.acc AND a.dev = b.dev - 1
+      JOIN (SELECT segment_id, min(acc) AS first_acc FROM clean GROUP BY segment_id) f
+        ON f.segment_id = b.segment_id
+      WHERE b.cal > b.current_cal
+      GROUP BY ALL)
+GROUP BY segment_id, cal_year"""

@@ -47,3 +47,8 @@ def holdout_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_total_ultimate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each segment's predictive total ultimate loss."""
     return Q.segment_total_ultimate_quantiles(*_inputs(spark, data_dir), keys=KEYS)
+
+
+def reserve_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of the loss expected to emerge per segment and future calendar year."""
+    return Q.reserve_runoff(*_inputs(spark, data_dir), keys=KEYS)

@@ -8,7 +8,6 @@ from lossweave.operators import cells as C
 from lossweave.sources.tables import read_table
 from lossweave.sources.triangles import read_portfolio_triangles
 
-TRIANGLE_COLUMNS = ["segment_id", "ay", *[f"lag_{i}" for i in range(1, 11)], "source"]
 DRAW_COLUMNS = ["segment_id", "chain", "draw", "log_elr", "r_alpha", "r_beta", "sig2"]
 
 

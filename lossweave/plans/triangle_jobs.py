@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lossweave.operators import cells as C
 from lossweave.operators import development as D
+from lossweave.operators.chain_ladder import chain_ladder_reserves as project_years
 from lossweave.plans.inputs import portfolio_cells, portfolio_clean_cells
 from lossweave.session import fresh_path, output_root
 from lossweave.sources import sinks
-from lossweave.sources.triangles import read_portfolio_triangles
+from lossweave.sources.triangles import latest_premium, read_portfolio_triangles
 
 KEYS = ("segment_id",)
 
@@ -124,3 +125,25 @@ def paid_to_reported_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells = portfolio_cells(spark, data_dir).select(*KEYS, "acc", "dev", "rpt_loss", "paid_loss")
     return cells.distinct().withColumn("paid_to_rpt", F.try_divide("paid_loss", "rpt_loss"))
+
+
+def chain_ladder_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain-ladder ultimates and reserves of every segment, a benchmark for the model's."""
+    return project_years(portfolio_cells(spark, data_dir), KEYS)
+
+
+def write_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the model's input tables and return the premium table as read back.
+
+    ``<out>/premium`` has the current premium per accident year, ``<out>/rpt_loss`` and
+    ``<out>/paid_loss`` the triangles without their source, ``<out>/rpt_loss_source`` and
+    ``<out>/paid_loss_source`` the source of each row.  A rerun replaces them all.
+    """
+    out_dir = out_dir or f"{output_root(spark)}/inputs"
+    rpt, paid, earned = read_portfolio_triangles(spark, data_dir)
+    premium = latest_premium(earned, KEYS).select(
+        *KEYS, F.col("acc").cast("long").alias("ay"), F.col("premium").cast("long").alias("premium"))
+    split = {"rpt_loss": C.split_provenance(rpt, KEYS), "paid_loss": C.split_provenance(paid, KEYS)}
+    paths = sinks.write_inputs(premium, {m: wide for m, (wide, _) in split.items()}, out_dir,
+                               {m: source for m, (_, source) in split.items()})
+    return spark.read.parquet(paths["premium"])

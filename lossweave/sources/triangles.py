@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from lossweave.sources.tables import table_path
 
-TRIANGLE_MEASURES = ("rpt_loss", "paid_loss")
-TRIANGLE_TABLES = {"rpt_loss": "rpt_triangles", "paid_loss": "paid_triangles"}
-
 
 def read_triangle(spark: SparkSession, path: str) -> DataFrame:
     """Scan a wide reported or paid triangle: keys, ``ay``, ``lag_1`` .. ``lag_D``, ``source``."""

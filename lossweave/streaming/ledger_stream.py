@@ -10,12 +10,13 @@ The claims ledger arrives as a stream of files, roughly in booking order.  The q
 4. keeps, per (segment, accident year), the running per-lag sums as streaming aggregation
    state, emitted in ``update`` mode whenever a year changes;
 5. in ``foreachBatch``, turns each changed year into its full set of cumulative cells and
-   upserts them: the touched segments' rows are merged through a staging folder named by
-   the batch id and written back with dynamic partition overwrite (partitioned by segment).
+   writes them to a folder named by the batch id; ``current_cells`` takes each year's cells
+   from the latest batch that changed it.
 
-The aggregation state holds totals, not deltas, so replaying a batch after a failure writes
-the same rows again: together with the checkpointed offsets and state this gives
-exactly-once output.  Stopping and restarting at any point resumes from the checkpoint.
+The aggregation state holds totals, not deltas, and a batch only writes its own folder, so
+replaying a batch after a failure replaces whatever its first attempt left: together with the
+checkpointed offsets and state this gives exactly-once output.  Earlier batches are never
+touched.  Stopping and restarting at any point resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -59,44 +60,33 @@ def ledger_reader(spark: SparkSession, source: str, max_files_per_trigger: int)
 
 
 def stream_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Checkpoint, staging and output folders for one ledger source, stable across restarts."""
+    """Checkpoint and output folders for one ledger source, stable across restarts."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return {"checkpoint": f"{checkpoint_root(spark)}/ledger_stream_{tag}",
-            "staging": f"{output_root(spark)}/ledger_stream_{tag}/staging",
             "output": f"{output_root(spark)}/ledger_stream_{tag}/cells"}
 
 
-def _upsert(spark: SparkSession, premium: DataFrame, staging: str, output: str,
-            valuation_date: dt.date):
+def _write_changes(premium: DataFrame, output: str, valuation_date: dt.date):
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        new_cells = T.with_premium(T.cells_from_lag_sums(changed, KEYS, valuation_date),
-                                   premium, KEYS)
-        touched = changed.select(*KEYS).distinct()
-        try:
-            current = spark.read.parquet(output)
-        except Exception:
-            current = None
-        if current is not None:
-            keep = (current.join(touched, KEYS, "left_semi")
-                    .join(changed.select(*KEYS, "acc"), [*KEYS, "acc"], "left_anti")
-                    .select(*new_cells.columns))
-            merged = keep.unionByName(new_cells)
-        else:
-            merged = new_cells
-        # Two alternating staging slots: a replayed batch rewrites its own slot.
-        stage = f"{staging}/slot={batch_id % 2}"
-        sinks.write_parquet(merged, stage)
-        (spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*KEYS).parquet(output))
+        cells = T.with_premium(T.cells_from_lag_sums(changed, KEYS, valuation_date), premium, KEYS)
+        sinks.write_parquet(cells, f"{output}/batch={batch_id}")
     return write_batch
 
 
+def current_cells(spark: SparkSession, output: str) -> DataFrame:
+    """The maintained cell table: every cell as its latest batch wrote it."""
+    values = ["premium", "rpt_loss", "paid_loss"]
+    latest = F.max_by(F.struct(*values), "batch").alias("_latest")
+    return (spark.read.parquet(output).groupBy(*KEYS, "acc", "dev").agg(latest)
+            .select(*KEYS, "acc", "dev", *[f"_latest.{v}" for v in values]))
+
+
 def start_ledger_stream(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int = 1,
                         ledger_path: str | None = None,
                         valuation_date: dt.date = T.VALUATION_DATE,
                         first_year: int = T.FIRST_ACCIDENT_YEAR,
                         available_now: bool = True):
-    """Start the streaming query; returns ``(query, output folder)``.
+    """Start the streaming query; returns ``(query, output folder)`` for ``current_cells``.
 
     ``ledger_path`` is the folder (or file) the ledger files arrive in; by default the
     folder's ``claim_transactions`` table.  Claims and policies are read once as static
@@ -117,8 +107,7 @@ def start_ledger_stream(spark: SparkSession, data_dir: str, *, max_files_per_tri
     premium = T.policy_year_premium(policies)
     writer = (per_year.writeStream.outputMode("update")
               .option("checkpointLocation", where["checkpoint"])
-              .foreachBatch(_upsert(spark, premium, where["staging"], where["output"],
-                                    valuation_date)))
+              .foreachBatch(_write_changes(premium, where["output"], valuation_date)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), where["output"]
 
@@ -130,5 +119,4 @@ def stream_transactions_to_cells(spark: SparkSession, data_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(output).select(*KEYS, "acc", "dev", "premium", "rpt_loss",
-                                             "paid_loss")
+    return current_cells(spark, output)

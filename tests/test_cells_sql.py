@@ -23,6 +23,9 @@ CASES = [
     ("matrix_to_cells", J.matrix_to_cells, S.MATRIX_TO_CELLS, ["segment_id", "acc", "dev"]),
     ("to_incremental", J.to_incremental, S.TO_INCREMENTAL, ["segment_id", "acc", "dev"]),
     ("to_cumulative", J.to_cumulative, S.TO_CUMULATIVE, ["segment_id", "acc", "dev"]),
+    ("chain_ladder_reserves", J.chain_ladder_reserves, S.CHAIN_LADDER_RESERVES,
+     ["segment_id", "acc"]),
+    ("write_inputs", J.write_inputs, S.WRITE_INPUTS, ["segment_id", "ay"]),
     ("save_cells", J.save_cells, S.SAVE_CELLS, ["segment_id", "rowid"]),
 ]
 

@@ -35,6 +35,7 @@ CASES = [
     ("waic_by_segment", scoring_jobs.waic_by_segment, scoring_sql.WAIC_BY_SEGMENT),
     ("expected_ultimate_quantiles", forecast_jobs.expected_ultimate_quantiles,
      scoring_sql.EXPECTED_ULTIMATE_QUANTILES),
+    ("reserve_runoff", forecast_jobs.reserve_runoff, scoring_sql.RESERVE_RUNOFF),
     ("anchor_effects", draws_jobs.anchor_effects, draws_sql.ANCHOR_EFFECTS),
     ("lag_sigma", draws_jobs.lag_sigma, draws_sql.LAG_SIGMA),
     ("monotone_variance", draws_jobs.monotone_variance, draws_sql.MONOTONE_VARIANCE),

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from lossweave.plans import ledger_jobs
 from lossweave.streaming import ledger_stream as LS
@@ -37,6 +39,34 @@ def test_stream_survives_restart_and_matches_batch(spark, small_dir):
     assert query.exception() is None
     assert output_again == output
 
-    streamed = spark.read.parquet(output).select(*CELL_COLUMNS)
+    streamed = LS.current_cells(spark, output)
     batch = ledger_jobs.cells_from_transactions(spark, small_dir).select(*CELL_COLUMNS)
     assert_same_rows(streamed, batch.toPandas(), ["segment_id", "acc", "dev"])
+
+
+def test_a_batch_that_fails_halfway_is_replaced(spark, small_dir, monkeypatch):
+    ledger = pd.read_parquet(os.path.join(small_dir, "claim_transactions.parquet"))
+    arrivals = tempfile.mkdtemp(prefix="ledger-arrivals-")
+    _write_part(ledger.iloc[::2], arrivals, "part-0.parquet")
+    query, output = LS.start_ledger_stream(spark, small_dir, ledger_path=arrivals)
+    query.awaitTermination()
+
+    _write_part(ledger.iloc[1::2], arrivals, "part-1.parquet")
+    write = LS.sinks.write_parquet
+
+    def write_half(df, path):
+        write(df.where("acc % 2 = 0").selectExpr("segment_id", "acc", "dev", "premium",
+                                                 "rpt_loss * 0 as rpt_loss", "paid_loss"), path)
+        raise OSError("the disk went away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(LS.sinks, "write_parquet", write_half)
+        query, _ = LS.start_ledger_stream(spark, small_dir, ledger_path=arrivals)
+        with pytest.raises(StreamingQueryException):
+            query.awaitTermination()
+
+    query, _ = LS.start_ledger_stream(spark, small_dir, ledger_path=arrivals)
+    query.awaitTermination()
+    batch = ledger_jobs.cells_from_transactions(spark, small_dir).select(*CELL_COLUMNS)
+    assert_same_rows(LS.current_cells(spark, output), batch.toPandas(),
+                     ["segment_id", "acc", "dev"])
