@@ -18,11 +18,15 @@ EXPANSION_PARTITIONS_CONF = "lossweave.expansion.partitions"
 
 
 def expansion_partitions(spark: SparkSession, per_core: int = 4) -> int:
-    """``lossweave.expansion.partitions`` if set, else ``per_core`` partitions per core."""
+    """``lossweave.expansion.partitions`` if set, else ``per_core`` partitions per core.
+
+    Never fewer than ``spark.sql.shuffle.partitions``, which is sized for the data.
+    """
     configured = spark.conf.get(EXPANSION_PARTITIONS_CONF, None)
     if configured:
         return int(configured)
-    return per_core * max(spark.sparkContext.defaultParallelism, 1)
+    return max(per_core * spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:

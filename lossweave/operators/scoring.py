@@ -26,6 +26,7 @@ from lossweave.functions.numeric import (
     normal_log_density,
     normal_sf,
 )
+from lossweave.functions.partitioning import spread
 from lossweave.operators.cells import DEFAULT_KEYS, grid_frame, positive_log, with_indices
 from lossweave.operators.draws import DRAW_KEYS, with_parameters
 
@@ -41,10 +42,11 @@ def prepared_draws(draws: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Data
     """Draws with alpha, beta and sig, hash-partitioned by segment.
 
     Exact repeats of a (keys, chain, draw) row count once; the partitioning that finds them also
-    serves the join to the cells.
+    serves the join to the cells.  Its partition count is pinned, because every draw meets a whole
+    triangle there.
     """
     keys = list(keys)
-    return with_parameters(draws.repartition(*keys).dropDuplicates([*keys, *DRAW_KEYS]))
+    return with_parameters(spread(draws, *keys).dropDuplicates([*keys, *DRAW_KEYS]))
 
 
 def draws_fit_triangle(n_years: str = "current_cal", n_lags: str = "n_lags") -> Column:
