@@ -25,6 +25,7 @@ from lossweave.sources.tables import read_table
 
 UNDETERMINED = "und"
 CELL_BITS = 16
+CHANCE = -CELL_BITS * np.log(2)  # log probability of a trigram if all cells were equally likely
 SWITCH_PENALTY = 12.0  # natural log units
 PATH_BYTES = 4 << 20    # texts whose paths are found together
 SCRIPT_SHARE = 0.01    # of its letters that a language has in each script it uses
@@ -165,17 +166,22 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
 
 def label_batches(batches: Iterable[pa.RecordBatch], model: LanguageModel, penalty: float
                   ) -> Iterator[pa.RecordBatch]:
-    """Adds ``lang_pred``, ``score`` and ``spans`` to the other columns; drops the text."""
+    """Adds ``lang_pred``, ``score``, ``fit`` and ``spans`` to the other columns; drops the text.
+
+    ``fit`` is the share of a text's letters in spans whose trigrams their language makes more
+    likely than chance would.
+    """
     languages = np.array([*model.languages, UNDETERMINED], object)
     for batch in (part for whole in batches for part in slices(whole, "text", PATH_BYTES)):
         cut = [(part, split_words(part.column("text"))) for part in slices(batch, "text")]
         bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(w.bounds)
                                                                 for _, w in cut]))])
-        labels = np.zeros(bounds[-1], np.int16)
+        labels, log_probs = np.zeros(bounds[-1], np.int16), np.zeros(bounds[-1])
         if model.languages:
-            labels = best_paths(np.concatenate([word_scores(w, model) for _, w in cut]), bounds,
-                                penalty)
-        names, shares, spans, done = [], [], [], 0
+            scores = np.concatenate([word_scores(w, model) for _, w in cut])
+            labels = best_paths(scores, bounds, penalty)
+            log_probs = scores[np.arange(len(labels)), labels].astype(float)
+        names, shares, fits, spans, done = [], [], [], [], 0
         for part, words in cut:
             letters = np.concatenate([[0], np.cumsum(IS_LETTER_BYTE[words.data])])
             chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
@@ -189,11 +195,15 @@ def label_batches(batches: Iterable[pa.RecordBatch], model: LanguageModel, penal
                 if not model.languages or not held.sum() or not any(map(str.isalpha, text)):
                     names.append(UNDETERMINED)
                     shares.append(0.0)
+                    fits.append(0.0)
                     spans.append([])
                     continue
                 names.append(languages[held.argmax()])
                 shares.append(held.max() / held.sum())
                 turns = np.flatnonzero(np.diff(label)) + 1
+                sizes, fit = (np.add.reduceat(x, [0, *turns]) for x in (
+                    weights[low:high], log_probs[done + low:done + high]))
+                fits.append(sizes[fit > sizes * CHANCE].sum() / held.sum())
                 offset = chars[words.text_bounds[row]]
                 spans.append([
                     {"start": int(chars[words.starts[low + a]] - offset),
@@ -205,8 +215,8 @@ def label_batches(batches: Iterable[pa.RecordBatch], model: LanguageModel, penal
         kept = [c for c in batch.schema.names if c != "text"]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in kept), pa.array(names, pa.string()),
-             pa.array(shares, pa.float64()), pa.array(spans, kind)],
-            [*kept, "lang_pred", "score", "spans"])
+             pa.array(shares, pa.float64()), pa.array(fits, pa.float64()), pa.array(spans, kind)],
+            [*kept, "lang_pred", "score", "fit", "spans"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY
@@ -219,7 +229,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     Other columns of ``docs`` are ignored.
     """
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
-        lambda batches: label_batches(batches, model, penalty),
+        lambda batches: (found.select(["doc_id", "lang_pred", "score", "spans"])
+                         for found in label_batches(batches, model, penalty)),
         "doc_id long, lang_pred string, score double, "
         "spans array<struct<start: long, end: long, lang: string>>")
 
@@ -230,9 +241,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Keep documents in which one language has at least ``least_score`` of the letters.
+    """Keep documents whose letters belong to recognisable languages.
 
-    Learns from the labelled rows of ``docs`` and returns ``docs`` with its own columns.
+    Either one language has at least ``least_score`` of the letters, or the spans that fit their
+    languages have, however many languages these are.  Learns from the labelled rows of ``docs``;
+    where these teach nothing, every document with letters is kept.  Returns ``docs`` with its own
+    columns.
     """
     model = learn_languages(docs)
     columns = docs.columns
@@ -240,10 +254,15 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = pa.RecordBatch.from_arrays([batch.column(columns.index("text"))], ["text"])
+            text = batch.column(columns.index("text"))
+            if not model.languages:
+                yield batch.filter(pc.match_substring_regex(text, r"\p{L}"))
+                continue
             known = [pc.and_(pc.not_equal(found.column("lang_pred"), UNDETERMINED),
-                             pc.greater_equal(found.column("score"), least_score))
-                     for found in label_batches([text], model, SWITCH_PENALTY)]
+                             pc.greater_equal(pc.max_element_wise(
+                                 found.column("score"), found.column("fit")), least_score))
+                     for found in label_batches([pa.RecordBatch.from_arrays([text], ["text"])],
+                                                model, SWITCH_PENALTY)]
             if known:
                 yield batch.filter(pa.concat_arrays(known))
 

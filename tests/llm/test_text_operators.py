@@ -131,6 +131,23 @@ def test_mixed_text_gets_spans(spark):
     assert language.identify_languages(texts, unlearned).first().lang_pred == "und"
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    docs = frame(spark, [(1, "the cat sat"), (2, "η γάτα"), (3, None), (4, "42 !?"), (5, "")])
+    raw = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
+    assert {row.doc_id for row in language.keep_identified(raw).collect()} == {1, 2}
+
+
+def test_documents_in_several_languages_are_kept(spark):
+    texts = {"en": "the cat sat on the mat and slept", "el": "η γάτα κοιμάται στο χαλί όλη μέρα",
+             "ru": "кошка спит на ковре весь день", "ka": "კატა მთელი დღე ხალიჩაზე წევს"}
+    # The last text is made up for the test, of letters in no language's order.
+    rows = [*((f"{text} " * 500, lang) for lang, text in texts.items()), (" ".join(texts.values()), None),
+            ("zxqj vkzx qqzj wxvk ξψζχ ψψξζ χζξψ щъфэ ъъщф эщъф ჟჭძჯ ჭჭჟძ", None)]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string")
+    assert {row.doc_id for row in language.keep_identified(docs).collect()} == {0, 1, 2, 3, 4}
+
+
 def test_packing_is_a_round_trip(spark, corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
