@@ -7,6 +7,10 @@ single-pass form).  The matrix itself is never built, and what tasks send on has
 Passages and items are compared by their cosine in that latent space, each direction scaled to
 unit variance.  Candidates whose shared words weigh too little are passed over.
 
+*Rare words.*  A short item fills little of a passage, so its cosine is low even where it stands
+word for word.  A leak has at least 60 % of its item's words, hence one at least of the item's 40 %
+rarest and the next one.  Wherever such a word occurs, the text around it is a candidate too.
+
 Every other candidate is read word by word.  It is a leak if most of the item's words occur
 there in the same order (longest common subsequence) and its *answer* is there: the named
 answer, or else the rare words that carry the item's content.
@@ -38,6 +42,7 @@ LEAST_SHARED = 0.25    # TF-IDF weight of an item's passage found in the documen
 LEAST_SUBSEQUENCE = 0.6
 LEAST_ANSWER = 0.5
 ITEMS_AT_ONCE = 10_000
+SLOT_BITS = 20
 SKETCH_SLICE = 2 << 20  # each slice updates the whole sketch
 PARTS = 64             # row blocks of the sketch, summed apart from each other
 
@@ -198,6 +203,10 @@ class Items:
     owner: np.ndarray       # item of each passage
     passage_weights: np.ndarray
     buckets: np.ndarray     # items x buckets in use, packed as bits
+    rare: np.ndarray        # hashes of all items' rare words, in order
+    rare_owner: np.ndarray  # item of each rare word
+    rare_slots: np.ndarray  # whether a rare word's hash begins with these bits
+    least_weights: np.ndarray  # what the words of a leak weigh at least
 
 
 def prepare_items(table: pa.Table, space: LatentSpace) -> Items:
@@ -213,12 +222,23 @@ def prepare_items(table: pa.Table, space: LatentSpace) -> Items:
     heights = np.concatenate([[0], np.cumsum(space.idf[bucket])])
     in_use = np.zeros((len(counts), BUCKETS), bool)
     in_use[np.repeat(np.arange(len(counts)), counts), bucket] = True
+    # Each item's words from the rarest on: a leak lacks fewer of them than ``spare + 1``.
+    text = np.repeat(np.arange(len(counts)), counts)
+    order = np.lexsort((-weights[used], text))
+    spare = counts - np.ceil(LEAST_SUBSEQUENCE * counts - 1e-9).astype(int)
+    rank = np.arange(len(order)) - words.bounds[text]
+    rare, rare_owner = hashes[order][rank <= spare[text]], text[rank <= spare[text]]
+    by_hash = np.argsort(rare, kind="stable")
+    slots = np.zeros(1 << SLOT_BITS, bool)
+    slots[rare >> np.uint64(64 - SLOT_BITS)] = True
+    least = np.bincount(text, weights[used][order] * (rank >= spare[text]), len(counts))
     answers = read_words(table.column("answer"))
     marks = hash_words(answers)
     return Items(table.column("item_id").to_pylist(), padded, counts, weights,
                  [marks[a:b] for a, b in zip(answers.bounds[:-1], answers.bounds[1:], strict=True)],
                  vectors, owner, heights[high] - heights[low] + 1e-6,
-                 np.packbits(in_use, axis=1, bitorder="little"))
+                 np.packbits(in_use, axis=1, bitorder="little"),
+                 rare[by_hash], rare_owner[by_hash], slots, least)
 
 
 def shared_weight(bucket: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray,
@@ -232,6 +252,30 @@ def shared_weight(bucket: np.ndarray, low: np.ndarray, high: np.ndarray, item: n
     return total
 
 
+def around_rare_words(hashes: np.ndarray, bucket: np.ndarray, bounds: np.ndarray, items: Items,
+                      idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, item, first word and word after the last of all candidates around rare words."""
+    place = np.flatnonzero(items.rare_slots[hashes >> np.uint64(64 - SLOT_BITS)])
+    first, last = (np.searchsorted(items.rare, hashes[place], side) for side in ("left", "right"))
+    runs = last - first
+    place, ends = np.repeat(place, runs), np.cumsum(runs)
+    item = items.rare_owner[np.arange(len(place)) + np.repeat(last - ends, runs)]
+    text = np.searchsorted(bounds, place, "right") - 1
+    reach = items.counts[item] + items.counts[item] // 4
+    low, high = np.maximum(place - reach, bounds[text]), np.minimum(place + reach + 1,
+                                                                    bounds[text + 1])
+    kept = [np.zeros(0, int)]
+    for start in range(0, len(place), 4096):
+        own, sizes = item[start:start + 4096], (high - low)[start:start + 4096]
+        begin = np.cumsum(sizes) - sizes
+        word = bucket[np.arange(sizes.sum()) + np.repeat(low[start:start + 4096] - begin, sizes)]
+        used = items.buckets[np.repeat(own, sizes), word >> 3] >> (word & 7).astype(np.uint8) & 1
+        weight = np.add.reduceat((idf[word] + 1e-6) * used, begin)
+        kept.append(start + np.flatnonzero(weight >= 0.999 * items.least_weights[own]))
+    kept = np.concatenate(kept)
+    return place[kept], item[kept], low[kept], high[kept]
+
+
 def read_closely(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray,
                  items: Items) -> tuple[np.ndarray, np.ndarray]:
     """Of each item: the share of its words found in order, and the share of its answer found.
@@ -271,14 +315,13 @@ def search(batches: Iterable[pa.RecordBatch], space: LatentSpace, items: Items
            ) -> Iterator[pa.RecordBatch]:
     """``doc_id, item_id, cosine, subsequence, answer`` of every leak, the best one per pair."""
     names = ["doc_id", "item_id", "cosine", "subsequence", "answer"]
-    longest = int(items.counts.max(initial=0))
     for batch in batches:
         for part in slices(batch, "text"):
             words = read_words(part.column("text"))
             hashes = hash_words(words)
             bucket = buckets(hashes)
             vectors, low, high, text = latent_passages(words, bucket, space)
-            cosines, passage, owner = [], [], []
+            passage, owner = [], []
             for start in range(0, len(vectors), 4096):
                 near = vectors[start:start + 4096] @ items.vectors.T
                 row, column = np.divmod(np.flatnonzero(near >= LEAST_COSINE), near.shape[1])
@@ -286,17 +329,21 @@ def search(batches: Iterable[pa.RecordBatch], space: LatentSpace, items: Items
                                        items.owner[column], items, space.idf)
                 kept = shared >= LEAST_SHARED * items.passage_weights[column]
                 row, column = row[kept], column[kept]
-                cosines.append(near[row, column])
                 passage.append(row + start)
                 owner.append(items.owner[column])
-            if not sum(map(len, passage)):
+            place, rare_item, first, last = around_rare_words(hashes, bucket, words.bounds, items,
+                                                              space.idf)
+            if not sum(map(len, passage)) + len(place):
                 continue
-            cosine, passage, item = (np.concatenate(x) for x in (cosines, passage, owner))
-            text = text[passage]
-            reach = np.minimum(items.counts[item], longest)
-            subsequence, answer = read_closely(
-                hashes, np.maximum(low[passage] - reach, words.bounds[text]),
-                np.minimum(high[passage] + reach, words.bounds[text + 1]), item, items)
+            passage, item = (np.concatenate(x) for x in (passage, owner))
+            reach = items.counts[item]
+            first = np.concatenate([
+                np.maximum(low[passage] - reach, words.bounds[text[passage]]), first])
+            last = np.concatenate([
+                np.minimum(high[passage] + reach, words.bounds[text[passage] + 1]), last])
+            passage = np.concatenate([passage, np.searchsorted(low, place, "right") - 1])
+            item, text = np.concatenate([item, rare_item]), text[passage]
+            subsequence, answer = read_closely(hashes, first, last, item, items)
             leak = np.flatnonzero((subsequence >= LEAST_SUBSEQUENCE) & (answer >= LEAST_ANSWER))
             leak = leak[np.lexsort((-subsequence[leak], item[leak], text[leak]))]
             if not len(leak):
@@ -304,10 +351,13 @@ def search(batches: Iterable[pa.RecordBatch], space: LatentSpace, items: Items
             new = np.ones(len(leak), bool)
             new[1:] = (np.diff(text[leak]) != 0) | (np.diff(item[leak]) != 0)
             leak = leak[new]
+            cosine = [(items.vectors[items.owner == i] @ vectors[p]).max()
+                      for i, p in zip(item[leak], passage[leak], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(text[leak])),
                  pa.array([items.ids[i] for i in item[leak]], pa.int64()),
-                 *(pa.array(x[leak].astype(float)) for x in (cosine, subsequence, answer))], names)
+                 pa.array(cosine, pa.float64()),
+                 *(pa.array(x[leak].astype(float)) for x in (subsequence, answer))], names)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -189,6 +189,18 @@ def test_leaks_are_found_and_clean_texts_left(spark, corpus):
     assert {(row.doc_id, row.item_id) for row in found} == {(2000 + n, n) for n, _ in items}
 
 
+@pytest.mark.parametrize("size", [5, 8, 12, 16, 24, 60])
+def test_short_and_long_items_are_found_word_for_word(spark, size):
+    rng = random.Random(size)
+    words = ["".join(rng.choices("ijklmnop", k=6)) for _ in range(3000)]
+    items = [(n, " ".join(rng.choices(words, k=size))) for n in range(40)]
+    clean = [" ".join(rng.choices(words, k=200)) for _ in range(80)]
+    docs = [(n, f"{clean[n]} {text} {clean[n + 40]}") for n, text in items]
+    found = decontamination.find_leaks(
+        frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(n, n) for n, _ in items}
+
+
 def test_repeated_passages_are_found(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(4000)]
