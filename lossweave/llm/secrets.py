@@ -3,7 +3,7 @@
 *Known forms* are assignments of a password or key, access-key ids and long hexadecimal numbers.
 
 *Random strings.*  Every other run of 20 or more key characters is tested.  Its encoding is
-inferred from its characters (hexadecimal, base 32 or base 64).  A generated string uses that
+inferred from its characters: the smallest alphabet that has them all.  A generated string uses that
 alphabet evenly (chi-squared test) and without serial correlation.  The remaining question is
 whether ordinary text could look like this by chance: two tests answer it, one on how often
 characters repeat and one on the runs of digits, capitals and small letters.  Their joint p-value
@@ -33,8 +33,11 @@ SPANS = "array<struct<start: int, kind: int, end: int, found: string>>"
 
 # Letters with their 64 codes; "-" and "_" of the URL form count as "+" and "/".
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-ENCODINGS = [(r"^[0-9a-f]+$", 16, "0123456789abcdef"),
-             (r"^[A-Z2-7]+$", 32, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")]
+# Alphabets and their sizes, from the smallest on.  A string that happens to use only a part of its
+# generator's alphabet is spread evenly over that part.
+ENCODINGS = [(r"^[0-9]+$", 10), (r"^([0-9a-f]+|[0-9A-F]+)$", 16), (r"^([a-z]+|[A-Z]+)$", 26),
+             (r"^([a-z2-7]+|[A-Z2-7]+)$", 32), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36),
+             (r"^[A-Za-z]+$", 52), (r"^[A-Za-z0-9]+$", 62)]
 # Ordinary text: chance that two of its characters are equal, the variance of a character's
 # share, and the chance that neighbours differ in class (digit, capital, small letter, sign).
 TEXT_REPEATS, TEXT_SPREAD, TEXT_CHANGES = 0.07, 0.002, 0.08
@@ -73,14 +76,12 @@ def test_strings(strings: DataFrame) -> DataFrame:
     It is 1 for strings that are not evenly spread over their alphabet or that follow a sequence.
     """
     plain = F.translate("found", "-_=", "+/")
-    size, letters = F.lit(64), F.lit(BASE64)
-    for pattern, alphabet, names in ENCODINGS:
-        size = F.when(plain.rlike(pattern), alphabet).otherwise(size)
-        letters = F.when(plain.rlike(pattern), F.lit(names)).otherwise(letters)
+    size = F.coalesce(*(F.when(plain.rlike(pattern), size) for pattern, size in ENCODINGS),
+                      F.lit(64))
     coded = strings.withColumns({
         "n": F.length(plain).cast("double"), "size": size,
         "codes": F.transform(F.regexp_extract_all(plain, F.lit("."), F.lit(0)),
-                             lambda c: F.instr(letters, c).cast("double"))})
+                             lambda c: F.instr(F.lit(BASE64), c).cast("double"))})
     squares = F.aggregate(F.array_distinct("codes"), F.lit(0.0), lambda total, code: total + F.pow(
         F.size(F.filter("codes", lambda other: other == code)).cast("double"), F.lit(2.0)))
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(

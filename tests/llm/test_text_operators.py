@@ -276,6 +276,23 @@ def test_secrets_match_a_scan_with_python(spark):
     assert not found[6].random
 
 
+def test_random_keys_of_each_alphabet_and_length_look_random(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(3)
+    small, capitals, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    kinds = {"upper hex": digits + "ABCDEF", "small 32": small + "234567",
+             "capital 32": capitals + "234567", "small 36": small + digits,
+             "capital 36": capitals + digits, "62": small + capitals + digits,
+             "64": small + capitals + digits + "+/"}
+    keys = [(kind, size, "".join(rng.choices(letters, k=size)))
+            for kind, letters in kinds.items() for size in (20, 32, 64, 128) for _ in range(10)]
+    tested = secrets.test_strings(spark.createDataFrame(
+        keys, "kind string, length int, found string")).collect()
+    possible = Counter((row.kind, row.length) for row in tested if row.p_value < 1)
+    assert min(possible[key[:2]] for key in keys) >= 9
+    assert all(row.p_value < 0.001 for row in tested if row.length >= 64)
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body>"
             "<nav><a>Menu</a></nav><div class='ad'>Buy</div>{}<footer>Foot</footer></body></html>")
