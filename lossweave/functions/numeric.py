@@ -17,15 +17,15 @@ _SQRT_HALF = math.sqrt(0.5)
 # Chebyshev coefficients of the complementary error function approximation
 # erfc(x) ~ t * exp(-x^2 + P(t)), t = 1 / (1 + x / 2), fractional error below 1.2e-7 for x >= 0
 # (Press et al., Numerical Recipes, section 6.2), constant term first.
-_ERFC_COEFFS = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+ERFC_COEFFS = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
                 0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277)
 
 
 def _erfc_nonneg(x: Column) -> Column:
     """erfc(x) for x >= 0."""
     t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    poly = F.lit(_ERFC_COEFFS[-1])
-    for coeff in reversed(_ERFC_COEFFS[:-1]):
+    poly = F.lit(ERFC_COEFFS[-1])
+    for coeff in reversed(ERFC_COEFFS[:-1]):
         poly = F.lit(coeff) + t * poly
     return t * F.exp(-x * x + poly)
 

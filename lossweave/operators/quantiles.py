@@ -1,47 +1,30 @@
 """Quantiles of posterior and posterior predictive distributions.
 
-Predictive distributions here are equal-weight mixtures over a segment's draws of
-LogNormal(mu, sig).  Their quantiles are found without sampling, as native Spark jobs:
-
-* The first bracket comes from quantiles over components of each component's own quantiles,
-  chosen so that the mixture's quantile must lie between them.  A few extremely wide components
-  cannot stretch it.
-* Each refinement round evaluates the mixture distribution function at evenly spaced points
-  of every bracket (one join of the points to the components and a grouped average of the
-  normal distribution function), then keeps the sub-interval where it crosses p.
-* Rounds go on until the widest bracket is below a tolerance on the log scale; the crossing is
-  then interpolated linearly.
-
-The components of a group are one segment's draws, whose number the sampler settings fix, so no
-group grows with the data.
-
-Totals over accident years have no closed-form distribution; they are simulated per draw with
-keyed noise and summarized with ``percentile_approx``, which aggregates partially on the map
-side.
+A predictive distribution here is an equal-weight mixture over a segment's draws: of lognormal
+losses for one cell, of their sums for a whole segment.  ``totals`` finds its quantiles from the
+distribution function, one group of draws at a time, without drawing losses.  The sampler
+settings fix the number of draws, so no group grows with the data.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from statistics import NormalDist
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossweave.functions.numeric import keyed_normal, normal_cdf
-from lossweave.functions.partitioning import cut_lineage, spread
-from lossweave.operators.cells import DEFAULT_KEYS, grid_frame, with_indices
+from lossweave.functions.partitioning import cut_lineage
+from lossweave.operators.cells import DEFAULT_KEYS, grid_frame, upper_triangle, with_indices
 from lossweave.operators.draws import DRAW_KEYS
 from lossweave.operators.scoring import (
-    DEFAULT_SEED,
     diagonal_pairs,
-    draws_fit_triangle,
     grid_pairs,
     pair_cells_with_draws,
     prepared_draws,
-    year_rows,
 )
+from lossweave.operators.totals import portfolio_quantiles, segment_terms, total_quantiles
+
+ONE_TERM_SIMULATIONS = 256  # only for a first guess: without other terms the law is exact
 
 
 def _qname(p: float) -> str:
@@ -67,99 +50,16 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
                                            for i, p in enumerate(probs)])
 
 
-def _share_reaches(value: Column, share: float) -> Column:
-    """The smallest observed value that at least ``share`` of the rows do not exceed."""
-    return F.expr(f"percentile_disc({share!r}) WITHIN GROUP (ORDER BY {value})")
-
-
-def _first_bracket(low: Callable[[float], str], high: Callable[[float], str], p: float) -> Column:
-    """A bracket of the mixture's p-quantile that a few extreme components cannot stretch.
-
-    ``low(a)`` and ``high(a)`` are SQL expressions for bounds of a component's own a-quantile.
-    With a = sqrt(p), a share a of the components has probability a below the upper end, so the
-    mixture has a * a = p there at least.  The lower end is the mirror image.
-    """
-    a, b = math.sqrt(p), math.sqrt(1 - p)
-    return F.struct(F.lit(float(p)).alias("p"),
-                    (-_share_reaches(f"-({low(1 - b)})", b)).alias("lo"),
-                    _share_reaches(high(a), a).alias("hi"))
-
-
-def _refine(brackets: DataFrame, evaluate, group_cols: list[str], points: int,
-            tolerance: float) -> DataFrame:
-    """Shrink per-(group, p) brackets [lo, hi] around the crossing of a monotone CDF and p.
-
-    ``evaluate(pts)`` takes rows (group, p, j, t) and returns (group, p, j, t, ft) with ft the
-    distribution function at t.  Each round divides every bracket by ``points``; there are as
-    many as the widest bracket needs to get below ``tolerance``.  Returns (group, p, t) with t
-    interpolated in the last bracket.
-    """
-    brackets = cut_lineage(brackets)
-    widest = brackets.agg(F.max(F.col("hi") - F.col("lo"))).first()[0] or tolerance
-    for _ in range(max(1, math.ceil(math.log(widest / tolerance, points)))):
-        pts = brackets.select(*group_cols, "p", "lo", "hi",
-                              F.explode(F.sequence(F.lit(0), F.lit(points))).alias("j"))
-        pts = pts.select(*group_cols, "p", "j", (F.col("lo") + (F.col("hi") - F.col("lo"))
-                                                  * F.col("j") / F.lit(float(points))).alias("t"))
-        ev = evaluate(pts)
-        below, above = F.col("ft") <= F.col("p"), F.col("ft") >= F.col("p")
-        brackets = ev.groupBy(*group_cols, "p").agg(
-            F.coalesce(F.max(F.when(below, F.col("t"))), F.min("t")).alias("lo"),
-            F.coalesce(F.max(F.when(below, F.col("ft"))), F.min("ft")).alias("flo"),
-            F.coalesce(F.min(F.when(above, F.col("t"))), F.max("t")).alias("hi"),
-            F.coalesce(F.min(F.when(above, F.col("ft"))), F.max("ft")).alias("fhi"))
-    return brackets.select(*group_cols, "p", _interpolate().alias("t"))
-
-
-def _interpolate() -> F.Column:
-    lo, hi, flo, fhi = (F.col(c) for c in ("lo", "hi", "flo", "fhi"))
-    t = F.when(fhi > flo, lo + (F.col("p") - flo) / (fhi - flo) * (hi - lo)) \
-        .otherwise((lo + hi) / 2)
-    return F.least(F.greatest(t, lo), hi)
-
-
-def _explode_brackets(bounds: DataFrame, group_cols: list[str], n: int) -> DataFrame:
-    return bounds.select(*group_cols, F.explode(F.array(*[f"_b{i}" for i in range(n)]))
-                         .alias("b")).select(*group_cols, "b.p", "b.lo", "b.hi")
-
-
-def mixture_quantiles(components: DataFrame, group_cols: Sequence[str],
-                      probs: Sequence[float], mu: str = "mu", sig: str = "sig",
-                      points: int = 8, tolerance: float = 0.005) -> DataFrame:
+def mixture_quantiles(components: DataFrame, groups: Sequence[str], probs: Sequence[float],
+                      mu: str = "mu", sig: str = "sig") -> DataFrame:
     """Quantiles of the equal-weight mixture of LogNormal(mu, sig) components per group.
 
-    ``components`` has one row per (group, component).  Returns ``(group, p, value)`` rows,
-    ``value`` on the money scale (exp of the log-scale quantile).
+    Returns ``groups`` and a column ``qNN`` on the money scale for each of ``probs``.  Components
+    without a mean or deviation are ignored.
     """
-    group_cols = list(group_cols)
-    comp = components.select(*group_cols, F.col(mu).alias("_mu"), F.col(sig).alias("_sig")) \
-        .where(F.col("_mu").isNotNull() & F.col("_sig").isNotNull())
-    # Every bracket point meets every component of its group: pin the partition count and
-    # co-partition both sides on the group, so the join shuffles neither again.
-    comp = cut_lineage(spread(comp, *group_cols))
-    own = lambda a: f"_mu + _sig * ({NormalDist().inv_cdf(a)!r}D)"
-    bounds = comp.groupBy(*group_cols).agg(*[
-        _first_bracket(own, own, p).alias(f"_b{i}") for i, p in enumerate(probs)])
-
-    def evaluate(pts: DataFrame) -> DataFrame:
-        cdf = normal_cdf((F.col("t") - F.col("_mu")) / F.col("_sig"))
-        joined = spread(pts, *group_cols).join(comp, group_cols).withColumn("_f", cdf)
-        return joined.groupBy(*group_cols, "p", "j").agg(F.first("t").alias("t"),
-                                                         F.avg("_f").alias("ft"))
-
-    found = _refine(_explode_brackets(bounds, group_cols, len(probs)), evaluate,
-                    group_cols, points, tolerance)
-    return found.select(*group_cols, "p", F.exp("t").alias("value"))
-
-
-def quantile_columns(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
-                     value: str = "value") -> DataFrame:
-    """``(group, p, value)`` rows to one row per group with a ``qNN`` column per p."""
-    group_cols = list(group_cols)
-    wide = long.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.abs(F.col("p") - F.lit(float(p))) < 1e-12, F.col(value)))
-          .alias(_qname(p)) for p in probs])
-    return wide
+    terms = components.where(F.col(mu).isNotNull() & F.col(sig).isNotNull()).select(
+        *groups, F.array(mu).alias("_mus"), F.col(sig).alias("_sig"))
+    return total_quantiles(terms, groups, probs, simulations=ONE_TERM_SIMULATIONS)
 
 
 def expected_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
@@ -207,8 +107,7 @@ def ultimate_loss_quantiles(cells: DataFrame, draws: DataFrame,
     """Quantiles of each year's predictive ultimate loss (mixture over draws); no means."""
     keys = list(keys)
     comps = diagonal_pairs(cells, draws, "ultimate", keys)
-    long = mixture_quantiles(comps, [*keys, "acc"], probs, "mu", "sig_v")
-    return quantile_columns(long, [*keys, "acc"], probs)
+    return mixture_quantiles(comps, [*keys, "acc"], probs, "mu", "sig_v")
 
 
 def reserve_quantiles(cells: DataFrame, draws: DataFrame,
@@ -230,8 +129,7 @@ def next_diagonal_forecast_quantiles(cells: DataFrame, draws: DataFrame,
     """Quantiles of next year's cumulative loss for each year that has a next-diagonal cell."""
     keys = list(keys)
     comps = diagonal_pairs(cells, draws, "next", keys).where(F.col("dev").isNotNull())
-    long = mixture_quantiles(comps, [*keys, "acc", "dev"], probs, "mu", "sig_v")
-    return quantile_columns(long, [*keys, "acc", "dev"], probs)
+    return mixture_quantiles(comps, [*keys, "acc", "dev"], probs, "mu", "sig_v")
 
 
 def holdout_interval_coverage(cells: DataFrame, draws: DataFrame, level: float = 0.9,
@@ -242,8 +140,7 @@ def holdout_interval_coverage(cells: DataFrame, draws: DataFrame, level: float =
     held = with_indices(cells, keys).where(F.col("cal") > F.col("current_cal"))
     pairs = pair_cells_with_draws(held, prepared_draws(draws, keys), keys)
     group = [*keys, "acc", "dev"]
-    bounds = quantile_columns(mixture_quantiles(pairs, group, (lo_p, hi_p), "mu", "sig_v"),
-                              group, (lo_p, hi_p))
+    bounds = mixture_quantiles(pairs, group, (lo_p, hi_p), "mu", "sig_v")
     actual = held.select(*group, "rpt_loss")
     inside = (F.col("rpt_loss") >= F.col(_qname(lo_p))) & (F.col("rpt_loss") <= F.col(_qname(hi_p)))
     return bounds.join(actual, group).groupBy(*keys).agg(
@@ -252,127 +149,32 @@ def holdout_interval_coverage(cells: DataFrame, draws: DataFrame, level: float =
         "coverage", F.col("n_inside") / F.col("n_holdout"))
 
 
-def _max_cdf(u: F.Column, n_terms: int) -> F.Column:
-    """P(max_a (mu_a + sig Z_a) <= u) = prod_a Phi((u - mu_a) / sig), over columns _m1.._mK.
+def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
+                                     probs: Sequence[float] = (0.05, 0.5, 0.95),
+                                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Quantiles of each segment's predictive ultimate loss, summed over its accident years."""
+    return total_quantiles(segment_terms(cells, draws, keys), keys, probs)
 
-    Written out term by term (null terms count as 1) so that it compiles into generated code;
-    a higher-order function over the array would be interpreted row by row.
-    """
-    out = F.lit(1.0)
-    for k in range(1, n_terms + 1):
-        m = F.col(f"_m{k}")
-        out = out * F.coalesce(normal_cdf((u - m) / F.col("_sig")), F.lit(1.0))
-    return out
 
+def portfolio_reserve_quantiles(cells: DataFrame, draws: DataFrame, portfolios: DataFrame,
+                                groups: Sequence[str], probs: Sequence[float] = (0.05, 0.5, 0.95),
+                                keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Quantiles of the reserve of groups of independent segments.
 
-def segment_total_ultimate_quantiles(cells: DataFrame, draws: DataFrame,
-                                     probs: Sequence[float] = (0.05, 0.5, 0.95),
-                                     reps: int = 1000, heavy_factor: int = 8,
-                                     seed: int = DEFAULT_SEED,
-                                     keys: Sequence[str] = DEFAULT_KEYS, step: float = 0.01,
-                                     points: int = 32, tolerance: float = 0.005) -> DataFrame:
-    """Quantiles of the predictive total ultimate loss of each segment.
-
-    For a draw, the total T is the sum over accident years of independent LogNormal(mu_a, sig)
-    at each year's last lag (one sig per draw), and the predictive distribution is the
-    mixture of these totals over the draws.  With M the largest of the terms,
-    ln M <= ln T <= ln M + ln W, and P(M <= x) is exact (a product of normal distribution
-    functions).  So:
-
-    1. the mixture quantile of M is found exactly by bracket refinement; the quantile of T
-       lies at most ln W above it;
-    2. in that bracket, on a grid of spacing ``step`` in log money,
-       P(T <= x) = P(M <= x) - P(M <= x < T), the exact first term averaged over draws and
-       the small second term estimated from keyed simulations per draw (counted with a
-       weighted difference array over grid indices, no range join).  Draws with sig >= 1,
-       whose gap term carries the sampling noise, get ``heavy_factor`` times ``reps``
-       simulations; each draw's marks are weighted by 1 / its simulation count, so the
-       mixture stays equal-weight.
-
-    Draws with a huge sig, whose totals are nearly their largest term, are then handled
-    almost exactly instead of by sampling, which their heavy tails would make hopeless.
+    ``portfolios`` has one row per segment with its ``groups``.  The reserve is the sum of the
+    segments' ultimate losses less ``latest``, their latest known losses; it may be negative.
+    Segments without draws are left out.  Returns ``groups, n_segments, latest`` and ``qNN`` columns.
     """
-    keys = list(keys)
-    years = year_rows(cells, keys).withColumn("_lp", F.log("premium"))
-    per_seg = years.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("acc_idx", "_lp"))),
-                    lambda s: s["_lp"]).alias("_log_prem"),
-        F.max("current_cal").alias("_n_years"), F.max("n_lags").alias("_n_lags"))
-    prepared = prepared_draws(draws, keys).join(per_seg, keys).where(
-        draws_fit_triangle("_n_years", "_n_lags"))
-    comps = prepared.select(
-        *keys, *DRAW_KEYS,
-        F.element_at("sig", F.col("_n_lags")).alias("_sig"),
-        F.transform("_log_prem", lambda lp, i: lp + F.col("log_elr") + F.element_at("alpha", i + 1)
-                    + F.element_at("beta", F.col("_n_lags"))).alias("_mus"))
-    comps = cut_lineage(spread(comps, *keys))
-    n_terms = int(comps.agg(F.max(F.size("_mus"))).first()[0] or 1)
-    comps = comps.select(*keys, *DRAW_KEYS, "_sig", "_mus",
-                         *[F.try_element_at("_mus", F.lit(k)).alias(f"_m{k}")
-                           for k in range(1, n_terms + 1)])
-    # For every draw the a-quantile of the max lies in [top + sig z_a, top + sig z_{a^(1/W)}].
-    least = lambda a: f"array_max(_mus) + _sig * ({NormalDist().inv_cdf(a)!r}D)"
-    most = lambda a: least(a ** (1.0 / n_terms))
-    bounds = comps.groupBy(*keys).agg(*[
-        _first_bracket(least, most, p).alias(f"_b{i}") for i, p in enumerate(probs)],
-        F.max(F.size("_mus")).alias("_w"), F.count(F.lit(1)).alias("_n_draws"))
-
-    def max_evaluate(pts: DataFrame) -> DataFrame:
-        joined = pts.join(comps, keys).withColumn("_f", _max_cdf(F.col("t"), n_terms))
-        return joined.groupBy(*keys, "p", "j").agg(F.first("t").alias("t"),
-                                                   F.avg("_f").alias("ft"))
-
-    u_max = _refine(_explode_brackets(bounds, keys, len(probs)), max_evaluate, keys, points,
-                    tolerance)
-    meta = bounds.select(*keys, "_w", "_n_draws")
-    grid_n = F.ceil(F.log(F.col("_w").cast("double")) / F.lit(step)).cast("int") + 1
-    starts = u_max.join(meta, keys).select(*keys, "p", F.col("t").alias("_lo"),
-                                           grid_n.alias("_J"), "_n_draws")
-    grid = starts.select(*keys, "p", "_lo", "_J", "_n_draws",
-                         F.explode(F.sequence(F.lit(0), F.col("_J"))).alias("j")) \
-        .withColumn("t", F.col("_lo") + F.col("j") * F.lit(step))
-    exact = (grid.join(comps, keys).withColumn("_f", _max_cdf(F.col("t"), n_terms))
-             .groupBy(*keys, "p", "j").agg(F.first("t").alias("t"),
-                                            F.first("_n_draws").alias("_n_draws"),
-                                            F.avg("_f").alias("_fmax")))
-    n_sims = F.when(F.col("_sig") >= 1.0, F.lit(reps * heavy_factor)).otherwise(F.lit(reps))
-    sims = spread(comps, *keys, *DRAW_KEYS).withColumn("_s", n_sims).select(
-        *keys, "_sig", *[f"_m{k}" for k in range(1, n_terms + 1)], *DRAW_KEYS, "_s",
-        F.explode(F.sequence(F.lit(1), F.col("_s"))).alias("_rep"))
-    ys = [F.col(f"_m{k}") + F.col("_sig") * keyed_normal(
-        seed, "segment_total", *keys, "chain", "draw", "_rep", F.lit(k - 1))
-        for k in range(1, n_terms + 1)]
-    sims = sims.select(*keys, "_s", *[y.alias(f"_y{k}") for k, y in enumerate(ys, 1)])
-    ln_max = F.greatest(*[F.col(f"_y{k}") for k in range(1, n_terms + 1)])
-    sims = sims.withColumn("_ln_max", ln_max).select(
-        *keys, (F.lit(1.0) / F.col("_s")).alias("_wt"), "_ln_max",
-        (F.col("_ln_max") + F.log(sum((F.coalesce(F.exp(F.col(f"_y{k}") - F.col("_ln_max")),
-                                                  F.lit(0.0)) for k in range(1, n_terms + 1)),
-                                      F.lit(0.0)))).alias("_ln_total"))
-    # A simulation counts at grid index j when ln M <= t_j < ln T: +1 at the first such j,
-    # -1 past the last; a running sum over j then counts the simulations at every j.
-    marks = sims.join(starts.select(*keys, "p", "_lo", "_J"), keys).select(
-        *keys, "p", F.explode(F.array(
-            F.struct(F.least(F.greatest(F.ceil((F.col("_ln_max") - F.col("_lo")) / F.lit(step)),
-                                        F.lit(0)), F.col("_J") + 1).cast("int").alias("j"),
-                     F.col("_wt").alias("d")),
-            F.struct(F.least(F.greatest(F.ceil((F.col("_ln_total") - F.col("_lo")) / F.lit(step)),
-                                        F.lit(0)), F.col("_J") + 1).cast("int").alias("j"),
-                     (-F.col("_wt")).alias("d")))).alias("m")).select(*keys, "p", "m.j", "m.d")
-    counts = marks.groupBy(*keys, "p", "j").agg(F.sum("d").alias("_d"))
-    upto = Window.partitionBy(*keys, "p").orderBy("j").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    curve = (exact.join(counts, [*keys, "p", "j"], "left")
-             .withColumn("_gap", F.sum(F.coalesce("_d", F.lit(0.0))).over(upto)
-                         / F.col("_n_draws"))
-             .withColumn("ft", F.col("_fmax") - F.col("_gap")))
-    # Sampling noise may leave the curve just below p at the last point, which bounds the total.
-    crossing = curve.groupBy(*keys, "p").agg(F.coalesce(
-        F.min(F.when(F.col("ft") >= F.col("p"), F.col("j"))), F.max("j")).alias("_jc"))
-    ends = curve.join(crossing, [*keys, "p"]).where(
-        (F.col("j") == F.col("_jc")) | (F.col("j") == F.col("_jc") - 1))
-    found = ends.groupBy(*keys, "p").agg(
-        F.min("t").alias("lo"), F.max("t").alias("hi"),
-        F.min_by("ft", "j").alias("flo"), F.max_by("ft", "j").alias("fhi"))
-    value = found.select(*keys, "p", F.exp(_interpolate()).alias("value"))
-    return quantile_columns(value, keys, probs)
+    keys, groups = list(keys), list(groups)
+    terms = cut_lineage(segment_terms(cells, draws, keys))
+    known = upper_triangle(cells, keys).groupBy(*keys, "acc").agg(
+        F.max_by("rpt_loss", "dev").alias("_latest"))
+    members = terms.select(*keys).distinct().join(portfolios.select(*keys, *groups), keys)
+    latest = members.join(known, keys, "left").groupBy(*groups).agg(
+        F.count_distinct(*keys).alias("n_segments"),
+        F.coalesce(F.sum("_latest"), F.lit(0.0)).alias("latest"))
+    totals = portfolio_quantiles(terms, portfolios, groups, probs, keys)
+    same = [latest[c].eqNullSafe(totals[c]) for c in groups]
+    return latest.join(totals, same).select(
+        *[latest[c] for c in groups], "n_segments", "latest",
+        *[(F.col(_qname(p)) - F.col("latest")).alias(_qname(p)) for p in probs])

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossweave.operators import quantiles as Q
+from lossweave.operators.transactions import normalized_line
 from lossweave.plans.inputs import portfolio_clean_cells, portfolio_draws
+from lossweave.sources.tables import read_table
 
 KEYS = ("segment_id",)
 
@@ -49,6 +52,15 @@ def segment_total_ultimate_quantiles(spark: SparkSession, data_dir: str) -> Data
     return Q.segment_total_ultimate_quantiles(*_inputs(spark, data_dir), keys=KEYS)
 
 
+def portfolio_reserve_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of the outstanding reserve per line of business and currency."""
+    portfolios = read_table(spark, data_dir, "segments",
+                            ["segment_id", "line_of_business", "currency"])
+    portfolios = portfolios.withColumn("line_of_business", normalized_line(F.col("line_of_business")))
+    return Q.portfolio_reserve_quantiles(*_inputs(spark, data_dir), portfolios,
+                                         ["line_of_business", "currency"], keys=KEYS)
+
+
 def reserve_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the loss expected to emerge per segment and future calendar year."""
     return Q.reserve_runoff(*_inputs(spark, data_dir), keys=KEYS)

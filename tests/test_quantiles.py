@@ -42,15 +42,14 @@ def test_mixture_quantiles_match_bisection(spark):
     rows.append((4, 9.0, 0.2))  # a group with a single component
     rows.append((4, None, 0.2))  # a component without a mean is ignored
     comps = spark.createDataFrame(rows, "g int, mu double, sig double")
-    got = {(r.g, round(r.p, 6)): r.value
-           for r in Q.mixture_quantiles(comps, ["g"], PROBS).collect()}
-    assert len(got) == 4 * len(PROBS)
+    got = {r.g: r for r in Q.mixture_quantiles(comps, ["g"], PROBS).collect()}
+    assert len(got) == 4
     for g in (1, 2, 3, 4):
         mu = np.array([m for gg, m, _ in rows if gg == g and m is not None])
         sig = np.array([s for gg, m, s in rows if gg == g and m is not None])
         for p in PROBS:
             want = _mixture_quantile(mu, sig, p)
-            assert got[(g, round(p, 6))] == pytest.approx(want, rel=1e-3), (g, p)
+            assert got[g][f"q{round(100 * p):02d}"] == pytest.approx(want, rel=1e-3), (g, p)
 
 
 def _synthetic_cells_and_draws(spark, n_draws: int, seed: int, heavy: bool = False):
@@ -121,8 +120,8 @@ def test_one_extreme_component_does_not_disturb_the_mixture(spark):
     rows = [(1, float(m), float(s)) for m, s in zip(mu, sig, strict=True)]
     probs = (0.05, 0.25, 0.5, 0.75, 0.95)
     found = Q.mixture_quantiles(spark.createDataFrame(rows, "g long, mu double, sig double"),
-                                ["g"], probs).collect()
+                                ["g"], probs).first()
     cdf = lambda t: np.mean([NormalDist(m, s).cdf(t) for m, s in zip(mu, sig, strict=True)])
-    assert len(found) == len(probs)
-    for row in found:
-        assert cdf(np.log(row.value) - 0.01) <= row.p <= cdf(np.log(row.value) + 0.01)
+    for p in probs:
+        value = np.log(found[f"q{round(100 * p):02d}"])
+        assert cdf(value - 0.01) <= p <= cdf(value + 0.01)
