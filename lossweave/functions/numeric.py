@@ -74,16 +74,15 @@ def log_normal_density_sum(values: Column, mean: float, sd: float) -> Column:
 def keyed_normal(seed: int, stream: str, *keys: Column | str) -> Column:
     """A standard normal value that depends only on (seed, stream, keys).
 
-    One 64-bit xxhash of the key is split into two 32-bit uniforms and turned into a normal by
-    the Box-Muller transform.  Unlike ``randn``, the value does not depend on partitioning or
+    Two 64-bit hashes of the key give two uniforms of 53 bits, as many as a double holds, and the
+    Box-Muller transform turns them into a normal: tails reach beyond eight deviations.
+    Unlike ``randn``, the value does not depend on partitioning or
     row order, so a task re-run after a lost executor reproduces it exactly, and two columns
     computed from the same key agree bit for bit.  Each operator uses its own ``stream`` so
     their noise is independent.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.lit(stream), *[F.col(k) if isinstance(k, str) else k
-                                                        for k in keys])
-    hi = F.shiftrightunsigned(h, 32)
-    lo = h.bitwiseAND(F.lit(0xFFFFFFFF))
-    u1 = (hi.cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
-    u2 = (lo.cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
+    first = F.xxhash64(F.lit(int(seed)), F.lit(stream), *[F.col(k) if isinstance(k, str) else k
+                                                            for k in keys])
+    u1, u2 = ((F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(2.0**53)
+              for h in (first, F.xxhash64(first)))
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)

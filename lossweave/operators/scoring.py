@@ -309,28 +309,62 @@ def log_prior_column() -> Column:
             + log_normal_density_sum(F.col("r_beta"), m_e, s_e) + elr + ig)
 
 
+def _log_ratios_by_lag(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per segment: for each lag, ln(loss / premium) of its training and held-out cells."""
+    ratio = F.struct("acc_idx", (positive_log(F.col("rpt_loss")) - F.log("premium")).alias("ratio"))
+    training = F.col("cal") <= F.col("current_cal")
+    per_lag = (with_indices(cells, keys).where("rpt_loss > 0")
+               .groupBy(*keys, "current_cal", "n_lags", "dev")
+               .agg(F.collect_list(F.when(training, ratio)).alias("training"),
+                    F.collect_list(F.when(~training, ratio)).alias("held_out")))
+    return per_lag.groupBy(*keys, "current_cal", "n_lags").agg(
+        F.collect_list(F.struct("dev", "training", "held_out")).alias("lags"))
+
+
+def _draws_with_likelihoods(cells: DataFrame, draws: DataFrame, keys: list[str]) -> DataFrame:
+    """Prepared draws with ``ll_train, ll_held_out, n_train, n_held_out``, one row per draw.
+
+    A lag's cells share one deviation, so its sum follows from their number and the sum of their
+    squared residuals.  A segment's cells stay in one row and are never multiplied by the draws.
+    """
+    def likelihood(part: str) -> Column:
+        def squares(lag: Column) -> Column:
+            return F.aggregate(lag[part], F.lit(0.0), lambda total, cell: total + F.pow(
+                cell["ratio"] - F.col("log_elr") - F.element_at("alpha", cell["acc_idx"])
+                - F.element_at("beta", lag["dev"]), F.lit(2.0)))
+
+        def of_lag(lag: Column) -> Column:
+            sig = F.element_at("sig", lag["dev"])
+            return (-F.size(lag[part]) * (F.log(sig) + F.lit(0.5 * math.log(2 * math.pi)))
+                    - squares(lag) / (2 * sig * sig))
+
+        return F.aggregate("lags", F.lit(0.0), lambda total, lag: total + of_lag(lag))
+
+    def number(part: str) -> Column:
+        return F.aggregate("lags", F.lit(0).cast("long"), lambda n, lag: n + F.size(lag[part]))
+
+    segments = _log_ratios_by_lag(cells, keys)
+    return prepared_draws(draws, keys).join(segments, keys).where(draws_fit_triangle()).select(
+        "*", likelihood("training").alias("ll_train"), likelihood("held_out").alias("ll_held_out"),
+        number("training").alias("n_train"), number("held_out").alias("n_held_out"))
+
+
 def total_log_likelihood(cells: DataFrame, draws: DataFrame,
                          keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per draw: log likelihood summed over training cells and over all known cells."""
     keys = list(keys)
-    pairs = grid_pairs(cells, draws, keys).withColumn("log_lik", log_likelihood_column())
-    train = F.col("cal") <= F.col("current_cal")
-    return pairs.groupBy(*keys, *DRAW_KEYS).agg(
-        F.sum(F.when(train, F.col("log_lik"))).alias("ll_train"),
-        F.sum("log_lik").alias("ll_all"),
-        F.count(F.when(train, F.col("log_lik"))).alias("n_train"),
-        F.count("log_lik").alias("n_all"))
+    return _draws_with_likelihoods(cells, draws, keys).select(
+        *keys, *DRAW_KEYS, "ll_train", (F.col("ll_train") + F.col("ll_held_out")).alias("ll_all"),
+        "n_train", (F.col("n_train") + F.col("n_held_out")).alias("n_all"))
 
 
 def log_posterior(cells: DataFrame, draws: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Training log likelihood plus the log prior density of each draw's free parameters."""
     keys = list(keys)
-    ll = total_log_likelihood(cells, draws, keys)
-    prior = draws.dropDuplicates([*keys, *DRAW_KEYS]).select(
-        *keys, *DRAW_KEYS, log_prior_column().alias("log_prior"))
-    return ll.join(prior, [*keys, *DRAW_KEYS]).select(
-        *keys, *DRAW_KEYS, "log_prior", (F.col("ll_train") + F.col("log_prior")).alias("log_post"))
+    scored = _draws_with_likelihoods(cells, draws, keys).withColumn("log_prior", log_prior_column())
+    return scored.select(*keys, *DRAW_KEYS, "log_prior",
+                         (F.col("ll_train") + F.col("log_prior")).alias("log_post"))
 
 
 def predictive_tail_probability(cells: DataFrame, draws: DataFrame,

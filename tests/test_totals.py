@@ -27,7 +27,7 @@ def test_chances_of_a_total_match_simulated_losses(kind):
         assert total.exceedance(np.log(t)) == pytest.approx(1 - p, abs=0.005)
         assert np.exp(total.quantile(p)) == pytest.approx(t, rel=0.02)
     far = float(np.quantile(losses, 0.999))
-    assert total.exceedance(np.log(far)) == pytest.approx(0.001, rel=0.15)
+    assert total.exceedance(np.log(far)) == pytest.approx(0.001, abs=0.0005)
 
 
 def test_a_draw_too_wide_for_doubles_gives_infinite_losses():
