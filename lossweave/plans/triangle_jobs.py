@@ -10,7 +10,7 @@ from lossweave.operators import development as D
 from lossweave.operators.chain_ladder import chain_ladder_reserves as project_years
 from lossweave.plans.inputs import portfolio_cells, portfolio_clean_cells
 from lossweave.session import fresh_path, output_root
-from lossweave.sources import sinks
+from lossweave.sources import sinks, snapshots
 from lossweave.sources.triangles import latest_premium, read_portfolio_triangles
 
 KEYS = ("segment_id",)
@@ -103,7 +103,7 @@ def to_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_cells(spark: SparkSession, data_dir: str, table: str = "data") -> DataFrame:
     """Store the clean cells with row ids as table ``data``; returns the table read back."""
     numbered = C.cell_row_id(portfolio_clean_cells(spark, data_dir), KEYS)
-    return sinks.save_cells(spark, numbered, table, KEYS)
+    return snapshots.save_cells(spark, numbered, table, KEYS)
 
 
 def split_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ checks are windows over one file's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 N_LAGS = 10
@@ -18,6 +18,22 @@ INTEGER = r"^-?[0-9]+$"
 LINE_COLUMNS = ("file_name", "line_no", "value")
 
 
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the text files under ``folder``: ``file_name, line_no, value``.
+
+    ``file_name`` is the path below ``folder``; lines are numbered from 1.  A large file may be
+    read in several blocks: they are put in order by where they begin.
+    """
+    path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        path.alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), "value")
+    order = Window.partitionBy("_path").orderBy("_block", "_at")
+    below = "/" + folder.rstrip("/").rpartition("/")[2] + "/"
+    return lines.select(F.substring_index("_path", below, -1).alias("file_name"),
+                        F.row_number().over(order).alias("line_no"), "value")
+
+
 def tokenized_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with segment, measure and tokens; repeated (file, line) rows once."""
     text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")

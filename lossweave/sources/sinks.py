@@ -1,18 +1,17 @@
-"""Writing inputs, cell snapshots, fit tables and draw exports.
+"""Writing inputs, intermediate tables and draw exports as Parquet folders.
 
 Every writer replaces what an earlier run wrote at the same place (``mode("overwrite")``), so a
-rerun never appends to stale output.
+rerun never appends to stale output.  Tables that others may be reading meanwhile go through
+``snapshots`` instead.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lossweave.session import checkpoint_root, fresh_path, output_root
+from lossweave.session import checkpoint_root, fresh_path
 
 # Parquet writer settings for every write.  Each concurrent write task buffers one row group in
 # heap before flushing it; draw-level score tables are wide and long, so the default 128 MiB row
@@ -56,27 +55,6 @@ def write_once(df: DataFrame, name: str, compression: str = "snappy") -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Where a saved table's files live: ``<output root>/tables/<name>``."""
-    return f"{output_root(spark)}/tables/{name.replace('.', '/')}"
-
-
-def save_table(df: DataFrame, name: str, path: str | None = None,
-               dictionary: bool = True) -> str:
-    """Replace the Spark table ``name`` with ``df``; returns the name.
-
-    The table is stored at an explicit location (``table_location`` by default), so a rerun
-    replaces both the catalog entry and the files, even when the catalog of an earlier
-    session is gone and only its files remain.
-    """
-    location = path or table_location(df.sparkSession, name)
-    writer = df.write.mode("overwrite").format("parquet").options(**WRITE_OPTIONS)
-    if not dictionary:
-        writer = writer.options(**NO_DICTIONARY)
-    writer.option("path", location).saveAsTable(name)
-    return name
-
-
 def write_inputs(premium: DataFrame, triangles: dict[str, DataFrame], root: str,
                  provenance: dict[str, DataFrame] | None = None) -> dict[str, str]:
     """Write premium, each triangle and its provenance under ``root`` as Parquet folders.
@@ -91,25 +69,3 @@ def write_inputs(premium: DataFrame, triangles: dict[str, DataFrame], root: str,
     for measure, prov in (provenance or {}).items():
         paths[f"{measure}_source"] = write_parquet(prov, f"{root}/{measure}_source")
     return paths
-
-
-def save_cells(spark: SparkSession, numbered_cells: DataFrame, table: str = "data",
-               keys: Sequence[str] = ("segment_id",)) -> DataFrame:
-    """Replace table ``data`` with the fitted input: keys, rowid, acc, dev, premium, cum_rpt_loss.
-
-    Returns the table as read back after the write.
-    """
-    out = numbered_cells.select(*keys, F.col("rowid").cast("int"), F.col("acc").cast("int"),
-                                F.col("dev").cast("int"), F.col("premium").cast("double"),
-                                F.col("rpt_loss").cast("double").alias("cum_rpt_loss"))
-    save_table(out, table)
-    return spark.table(table)
-
-
-def save_fit_timestamp(spark: SparkSession, table: str = "timestamp",
-                       when: dt.datetime | None = None) -> DataFrame:
-    """Replace a one-row table holding the fit time: local time, no zone, whole seconds."""
-    when = (when or dt.datetime.now()).replace(microsecond=0)
-    row = spark.range(1).select(F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz").alias("timestamp"))
-    save_table(row, table)
-    return spark.table(table)

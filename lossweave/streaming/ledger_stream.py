@@ -11,7 +11,9 @@ The claims ledger arrives as a stream of files, roughly in booking order.  The q
    state, emitted in ``update`` mode whenever a year changes;
 5. in ``foreachBatch``, turns each changed year into its full set of cumulative cells and
    writes them to a folder named by the batch id; ``current_cells`` takes each year's cells
-   from the latest batch that changed it.
+   from the latest batch that changed it;
+6. every few batches, publishes all current cells as a snapshot, so that a reader of the table
+   needs that and the batches since, however long the stream has run.
 
 The aggregation state holds totals, not deltas, and a batch only writes its own folder, so
 replaying a batch after a failure replaces whatever its first attempt left: together with the
@@ -29,10 +31,13 @@ from pyspark.sql import functions as F
 
 from lossweave.operators import transactions as T
 from lossweave.session import checkpoint_root, output_root
-from lossweave.sources import sinks
+from lossweave.sources import sinks, snapshots
 from lossweave.sources.tables import read_table, table_path
 
 KEYS = ["segment_id"]
+COMPACT_EVERY = 20  # batches
+CHANGES_SCHEMA = ("segment_id long, acc int, dev int, premium double, rpt_loss double, "
+                  "paid_loss double, batch long")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,19 +46,11 @@ def ledger_schema(spark: SparkSession, source: str):
     return spark.read.parquet(source).schema
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def ledger_reader(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
     """A streaming scan of the ledger folder; a single file is watched through its folder."""
     reader = (spark.readStream.schema(ledger_schema(spark, source))
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if not is_directory(spark, source):
+    if not snapshots.is_directory(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
@@ -66,18 +63,30 @@ def stream_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
             "output": f"{output_root(spark)}/ledger_stream_{tag}/cells"}
 
 
-def _write_changes(premium: DataFrame, output: str, valuation_date: dt.date):
+def _write_changes(premium: DataFrame, output: str, valuation_date: dt.date,
+                   compact_every: int):
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         cells = T.with_premium(T.cells_from_lag_sums(changed, KEYS, valuation_date), premium, KEYS)
         sinks.write_parquet(cells, f"{output}/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            snapshots.publish(current_cells(changed.sparkSession, output), f"{output}_snapshots",
+                              number=batch_id)
     return write_batch
 
 
 def current_cells(spark: SparkSession, output: str) -> DataFrame:
-    """The maintained cell table: every cell as its latest batch wrote it."""
+    """The maintained cell table: every cell as its latest batch wrote it.
+
+    Reads the newest snapshot and the batches since.
+    """
     values = ["premium", "rpt_loss", "paid_loss"]
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(output)
+    if versions := snapshots.published_versions(spark, f"{output}_snapshots"):
+        through, path = versions[-1]
+        changes = changes.where(F.col("batch") > through).unionByName(
+            spark.read.parquet(path).withColumn("batch", F.lit(through).cast("long")))
     latest = F.max_by(F.struct(*values), "batch").alias("_latest")
-    return (spark.read.parquet(output).groupBy(*KEYS, "acc", "dev").agg(latest)
+    return (changes.groupBy(*KEYS, "acc", "dev").agg(latest)
             .select(*KEYS, "acc", "dev", *[f"_latest.{v}" for v in values]))
 
 
@@ -85,7 +94,7 @@ def start_ledger_stream(spark: SparkSession, data_dir: str, *, max_files_per_tri
                         ledger_path: str | None = None,
                         valuation_date: dt.date = T.VALUATION_DATE,
                         first_year: int = T.FIRST_ACCIDENT_YEAR,
-                        available_now: bool = True):
+                        available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the streaming query; returns ``(query, output folder)`` for ``current_cells``.
 
     ``ledger_path`` is the folder (or file) the ledger files arrive in; by default the
@@ -107,7 +116,7 @@ def start_ledger_stream(spark: SparkSession, data_dir: str, *, max_files_per_tri
     premium = T.policy_year_premium(policies)
     writer = (per_year.writeStream.outputMode("update")
               .option("checkpointLocation", where["checkpoint"])
-              .foreachBatch(_write_changes(premium, where["output"], valuation_date)))
+              .foreachBatch(_write_changes(premium, where["output"], valuation_date, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), where["output"]
 
