@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossweave.functions.numeric import normal_sf
+from lossweave.llm.columns import let
 from lossweave.sources.sinks import write_once
 from lossweave.sources.tables import read_table
 
@@ -29,6 +30,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 KEY_CHARACTERS = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
+BLOCK_MATCHES = 256
 SPANS = "array<struct<start: int, kind: int, end: int, found: string>>"
 
 # Letters with their 64 codes; "-" and "_" of the URL form count as "+" and "/".
@@ -46,21 +48,43 @@ LARGEST_Z = 3.5
 
 
 def spans_of(text: Column, pattern: str, kind: int) -> Column:
-    """Start, kind, end and text of every match of a pattern, left to right."""
-    gaps = F.split(text, pattern, -1)
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda match, at:
-                        F.struct(F.length(gaps[at]).alias("gap"), match.alias("found")))
+    """Start, kind, end and text of every match of a pattern, left to right.
+
+    Matches are placed in blocks of ``BLOCK_MATCHES``, first within the block, then after the
+    blocks before it, so the time for a text grows with the number of its matches.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # The text before each match, and last what follows them all.
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    matches = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
     none = F.array().cast(SPANS)
-    placed = F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, match: F.struct(
-            (done["at"] + match["gap"] + F.length(match["found"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + match["gap"]).alias("start"), F.lit(kind).alias("kind"),
-                (done["at"] + match["gap"] + F.length(match["found"])).alias("end"),
-                match["found"].alias("found")))).cast(SPANS).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+
+    def place(done: Column, match: Column) -> Column:
+        start = done["at"] + match["gap"]
+        end = start + F.coalesce(F.length(match["found"]), F.lit(0))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+            match["found"].alias("found")))).alias("spans"))
+
+    def blocks(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK_MATCHES))
+        return F.transform(starts, lambda start: F.aggregate(
+            F.slice(matches, start, F.lit(BLOCK_MATCHES)),
+            F.struct(F.lit(0).alias("at"), none.alias("spans")), place))
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(
+            ends, F.array(F.element_at(ends, -1) + block["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), moved))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda span: F.struct(
+            (span["start"] + by).alias("start"), span["kind"].alias("kind"),
+            (span["end"] + by).alias("end"), span["found"].alias("found")))
+
+    placed = let(matches, lambda found: let(blocks(found), joined))
+    return F.when(text.rlike(pattern), F.filter(
+        placed, lambda span: span["found"].isNotNull()).cast(SPANS)).otherwise(none)
 
 
 def known_secrets(text: Column) -> list[Column]:
@@ -133,6 +157,21 @@ def listed(spans: Column) -> Column:
         ":", names[span["kind"]], span["start"], span["end"])), ",")
 
 
+def strings_elsewhere(spans: DataFrame) -> DataFrame:
+    """The random-string candidates (``row_no, span, found``) that no known form overlaps."""
+    known = F.col("span.kind") < 3
+    rising, falling = (Window.partitionBy("row_no").orderBy(order) for order in (
+        F.col("start"), F.desc("start")))
+    placed = spans.withColumn("start", F.col("span.start")).withColumns({
+        "reached": F.max(F.when(known, F.col("span.end"))).over(
+            rising.rangeBetween(Window.unboundedPreceding, 0)),
+        "next": F.min(F.when(known, F.col("start"))).over(
+            falling.rangeBetween(Window.unboundedPreceding, -1))})
+    free = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (
+        F.col("next").isNull() | (F.col("next") >= F.col("span.end")))
+    return placed.where(~known & free).select("row_no", "span", F.col("span.found").alias("found"))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the spans found in its text.
 
@@ -146,10 +185,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_no"), docs["doc_id"],
         F.concat(*known_secrets(text)).alias("known"),
         spans_of(text, KEY_CHARACTERS, 3).alias("strings")), "secrets")
-    elsewhere = F.filter("strings", lambda a: ~F.exists("known", lambda b: (
-        a["start"] < b["end"]) & (b["start"] < a["end"])))
-    strings = found.select("row_no", F.explode(elsewhere).alias("span")).select(
-        "row_no", "span", F.col("span.found").alias("found"))
+    strings = strings_elsewhere(found.select("row_no", F.explode(F.concat("known", "strings"))
+                                             .alias("span")))
     random = discoveries(test_strings(strings)).groupBy("row_no").agg(
         F.collect_list("span").alias("random"))
     return found.join(random, "row_no", "left").select(

@@ -14,11 +14,11 @@ each one.  All steps are DataFrame operations.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossweave.llm.columns import let
 from lossweave.sources.sinks import write_once
 from lossweave.sources.tables import read_table
 
@@ -29,11 +29,6 @@ PLACE_BITS = 33       # monotonically_increasing_id: partition number above, row
 TRIES = 200
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _log_factorial(n: Column) -> Column:
     """ln n! for n up to 20 from the exact factorial, beyond by Stirling's series."""
     series = (n + 0.5) * F.log(n) - n + 0.5 * math.log(2 * math.pi) + _stirling_rest(n)
@@ -61,7 +56,7 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, *key: Column) -
         noise = F.xxhash64(*key, attempt)
         u = (F.shiftrightunsigned(noise, 32).cast("double") + 0.5) / 2.0**32
         v = (noise.bitwiseAND(F.lit(0xFFFFFFFF)).cast("double") + 0.5) / 2.0**32
-        return _let(F.struct(u.alias("u"),
+        return let(F.struct(u.alias("u"),
                              F.floor(law.mean + 0.5 + law.width * (v - 0.5) / u).alias("k")),
                     lambda point: F.when(
                         (point.k >= law.least) & (point.k <= law.most)
@@ -85,7 +80,7 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, *key: Column) -
     n, m, d = (c.cast("double") for c in (total, marked, drawn))
     share = m / F.greatest(n, F.lit(1.0))
     variance = d * share * (1 - share) * (n - d) / F.greatest(n - 1, F.lit(1.0))
-    return _let(F.struct(
+    return let(F.struct(
         n.alias("total"), m.alias("marked"), d.alias("drawn"), (d * share).alias("mean"),
         # The hat's constants 2 sqrt(2/e) and 3 - 2 sqrt(3/e).
         (2 * math.sqrt(2 / math.e) * F.sqrt(variance + 0.5) + 3 - 2 * math.sqrt(3 / math.e))
@@ -103,7 +98,7 @@ def _deal(pool: Column, rows: Column, node: Column, level: int, seed: int) -> Co
     def take(state: Column, room: Column) -> Column:
         count = hypergeometric(state["left"], room, state["rows"], F.lit(seed), F.lit(level), node,
                                state["shard"])
-        return _let(count, lambda k: F.struct(
+        return let(count, lambda k: F.struct(
             (state["shard"] + 1).alias("shard"), (state["rows"] - k).alias("rows"),
             (state["left"] - room).alias("left"),
             F.concat(state["counts"], F.array(k)).alias("counts")))
@@ -134,7 +129,7 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
                          F.array().cast("array<struct<node:bigint,counts:array<bigint>>>").alias("dealt"))
 
         def serve(state: Column, child: Column) -> Column:
-            return _let(_deal(state["pool"], child["rows"], child["node"], len(levels), seed),
+            return let(_deal(state["pool"], child["rows"], child["node"], len(levels), seed),
                         lambda counts: F.struct(
                             F.zip_with(state["pool"], counts, lambda a, b: a - b).alias("pool"),
                             F.concat(state["dealt"], F.array(F.struct(
