@@ -12,12 +12,17 @@ tokens together are the *signature* of the overlap.  Overlaps are then joined on
 with its first occurrence in the corpus, never with each other, so a passage that is in a third
 of all documents costs one row each.  What two documents may share that way is read word by
 word, and the repeated passages are cut out.
+
+*Regrouping.*  The first occurrence may have only a part of what two later documents share.  Both
+then leave it at the same place and with the same words, so the words at that place are their
+signature in the next round.  Rounds go on until no two documents are left to compare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +36,7 @@ from lossweave.sources.tables import read_table
 
 TOKEN_WORDS = 5
 PASSAGE_WORDS = 50
-JOINED_ORDERS = ((0, 1), (2, 3))
+JOINED_ORDERS = ((0, 1), (2, 3), (4, 5))
 LEAST_SIMILARITY = 0.8   # share of a passage's tokens that are in the other text
 PLACE_BITS = 23          # a slice of texts has fewer tokens than that
 
@@ -148,42 +153,39 @@ def repeated_runs(tokens: np.ndarray, others: np.ndarray) -> list[tuple[int, int
     return [(first, last, size / (last - first + 1)) for first, last, size in found]
 
 
+def departures(tokens: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where a text leaves what it shares with another: a signature of both sides, and the place."""
+    common = np.isin(tokens, others)
+    for at in np.flatnonzero(common[1:] != common[:-1]):
+        yield int(mix(tokens[at:at + 1] * MULTIPLIER ^ tokens[at + 1:at + 2]).view(np.int64)[0]), int(at)
+
+
 def compare_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start_word", "end_word", "match_id", "match_start", "similarity"]
+    """Passages (without ``signature``), and the places where a text departs from the other."""
     for table in consecutive_groups(batches, ("doc_id", "match_id")):
         tokens, bounds = shingles(split_words(table.column("text")), TOKEN_WORDS)
         side, first = table.column("side").to_numpy(), table.column("first").to_numpy()
         texts = [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        doc_id, match_id = (table.column(c)[0].as_py() for c in ("doc_id", "match_id"))
         rows = set()
         for own in np.flatnonzero(side == 0):
             for other in np.flatnonzero(side == 1):
                 for a, b, similarity in repeated_runs(texts[own], texts[other]):
                     if b - a + TOKEN_WORDS >= PASSAGE_WORDS and similarity >= LEAST_SIMILARITY:
                         match = int(np.flatnonzero(texts[other] == texts[own][a])[0])
-                        rows.add((table.column("doc_id")[0].as_py(), int(first[own]) + a,
-                                  int(first[own]) + b + TOKEN_WORDS,
-                                  table.column("match_id")[0].as_py(), int(first[other]) + match,
-                                  similarity))
+                        rows.add((doc_id, int(first[own]) + a, int(first[own]) + b + TOKEN_WORDS,
+                                  match_id, int(first[other]) + match, similarity, None))
+                for signature, at in departures(texts[own], texts[other]):
+                    rows.add((doc_id, int(first[own]) + at, None, None, None, None, signature))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in zip(*sorted(rows), strict=True)], names)
+                [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (
+                    *[pa.int64()] * 5, pa.float64(), pa.int64()), strict=True)],
+                ["doc_id", "start_word", "end_word", "match_id", "match_start", "similarity", "signature"])
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of at least 50 words that a document shares with an earlier one.
-
-    Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive) of the passage, ``match_id``
-    and ``match_start`` of its other occurrence, and ``similarity``: the share of its five-word
-    tokens that the other text has, 0.8 at least.  The document with the smallest id among those
-    that share a passage stands for all and is found as ``match_id``.  Words are cut at ASCII
-    white space with A-Z lower-cased.  Null and shorter texts have no passages.  Rows that share
-    a doc_id count as one document; rows without doc_id cannot be reported and are left out.
-    Other columns are ignored.
-    """
-    texts = docs.where(docs["doc_id"].isNotNull()).select(
-        docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
-    windows = texts.mapInArrow(
-        window_rows, "signature long, doc_id long, place int, first int, last int")
+def _joined_pairs(windows: DataFrame) -> DataFrame:
+    """Each document's regions that may repeat in the first one with the same signature."""
     # Written first: then the join can spread a signature that very many documents share.
     origins = write_once(windows.groupBy("signature").agg(
         F.min(F.struct("doc_id", "place", "first", "last")).alias("origin"),
@@ -194,10 +196,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # What both windows cover, counted in this document's words.
     met = met.withColumns({"low": F.greatest("first", F.col("origin.first") + F.col("shift")),
                            "high": F.least("last", F.col("origin.last") + F.col("shift"))})
-    pairs = write_once(met.groupBy("doc_id", F.col("origin.doc_id").alias("match_id")).agg(
+    return met.groupBy("doc_id", F.col("origin.doc_id").alias("match_id")).agg(
         F.min("low").alias("first"), F.max("high").alias("last"),
         F.min(F.col("low") - F.col("shift")).alias("match_first"),
-        F.max(F.col("high") - F.col("shift")).alias("match_last")), "passage_pairs")
+        F.max(F.col("high") - F.col("shift")).alias("match_last"))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     regions = pairs.select("doc_id", "match_id", F.lit(0).alias("side"), "first", "last",
                            F.col("doc_id").alias("text_id")).unionByName(
         pairs.select("doc_id", "match_id", F.lit(1).alias("side"),
@@ -209,7 +214,36 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return cut.repartition("doc_id", "match_id").sortWithinPartitions(
         "doc_id", "match_id").mapInArrow(
         compare_regions, "doc_id long, start_word long, end_word long, match_id long, "
-        "match_start long, similarity double")
+        "match_start long, similarity double, signature long")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages of at least 50 words that a document shares with an earlier one.
+
+    Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive) of the passage, ``match_id``
+    and ``match_start`` of its other occurrence, and ``similarity``: the share of its five-word
+    tokens that the other text has, 0.8 at least.  The document with the smallest id among those
+    that share a passage stands for all and is found as ``match_id``.  Words are cut at ASCII
+    white space with A-Z lower-cased.  Null and shorter texts have no passages.  Rows that share
+    a doc_id count as one document; rows without doc_id cannot be reported and are left out.
+    Other columns are ignored.
+    """
+    texts = docs.where(docs["doc_id"].isNotNull()).select(
+        docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
+    windows = texts.mapInArrow(
+        window_rows, "signature long, doc_id long, place int, first int, last int")
+    width = PASSAGE_WORDS - TOKEN_WORDS
+    pairs, done, found = write_once(_joined_pairs(windows), "passage_pairs"), None, []
+    while not found or not pairs.isEmpty():
+        compared = write_once(_compared(pairs, texts), "compared_regions")
+        found.append(compared.where(F.col("signature").isNull()).drop("signature"))
+        done = pairs if done is None else done.unionByName(pairs)
+        place = F.col("start_word").cast("int")
+        left = compared.where(F.col("signature").isNotNull()).select(
+            "signature", "doc_id", place.alias("place"),
+            F.greatest(place - width, F.lit(0)).alias("first"), (place + width).alias("last"))
+        pairs = write_once(_joined_pairs(left).join(done, pairs.columns, "left_anti"), "passage_pairs")
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def passages_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
