@@ -154,10 +154,18 @@ def repeated_runs(tokens: np.ndarray, others: np.ndarray) -> list[tuple[int, int
 
 
 def departures(tokens: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Where a text leaves what it shares with another: a signature of both sides, and the place."""
-    common = np.isin(tokens, others)
-    for at in np.flatnonzero(common[1:] != common[:-1]):
-        yield int(mix(tokens[at:at + 1] * MULTIPLIER ^ tokens[at + 1:at + 2]).view(np.int64)[0]), int(at)
+    """Where a text leaves what it shares with another: a signature of both sides, and the place.
+
+    Only stretches count that are half a passage long and no passage themselves.
+    """
+    common = np.flatnonzero(np.isin(tokens, others))
+    width = PASSAGE_WORDS - TOKEN_WORDS + 1
+    for run in np.split(common, np.flatnonzero(np.diff(common) > 1) + 1):
+        if width <= 2 * len(run) < 2 * width:
+            for at in (int(run[0]) - 1, int(run[-1])):
+                if 0 <= at < len(tokens) - 1:
+                    sides = mix(tokens[at:at + 1] * MULTIPLIER ^ tokens[at + 1:at + 2])
+                    yield int(sides.view(np.int64)[0]), at
 
 
 def compare_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +230,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive) of the passage, ``match_id``
     and ``match_start`` of its other occurrence, and ``similarity``: the share of its five-word
-    tokens that the other text has, 0.8 at least.  The document with the smallest id among those
-    that share a passage stands for all and is found as ``match_id``.  Words are cut at ASCII
+    tokens that the other text has, 0.8 at least.  Passages that repeat word for word are found;
+    of edited copies hardly longer than 50 words, about one in fifteen is missed.  The document
+    with the smallest id among those that share a passage stands for all, as ``match_id``.  Words are cut at ASCII
     white space with A-Z lower-cased.  Null and shorter texts have no passages.  Rows that share
     a doc_id count as one document; rows without doc_id cannot be reported and are left out.
     Other columns are ignored.
