@@ -135,17 +135,20 @@ def cut_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(texts, pa.string())], ["doc_id", "match_id", "side", "first", "text"])
 
 
-def repeated_runs(tokens: np.ndarray, others: np.ndarray) -> list[tuple[int, int, float]]:
-    """Stretches of ``tokens`` that also stand in ``others``: first and last place, similarity.
+def common_runs(tokens: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each stretch of ``tokens`` whose tokens ``others`` has."""
+    edges = np.flatnonzero(np.diff(np.isin(tokens, others), prepend=False, append=False))
+    return edges[::2], edges[1::2] - 1
 
-    Neighbouring runs of common tokens are joined as long as the whole stays similar enough.
+
+def repeated_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, float]]:
+    """Similar stretches made of common runs: first and last place, similarity.
+
+    Neighbouring runs are joined as long as the whole stays similar enough.
     """
-    common = np.flatnonzero(np.isin(tokens, others))
-    if not len(common):
-        return []
     found: list[list[int]] = []
-    for run in np.split(common, np.flatnonzero(np.diff(common) > 1) + 1):
-        first, last, size = int(run[0]), int(run[-1]), len(run)
+    for first, last in zip(starts.tolist(), ends.tolist(), strict=True):
+        size = last - first + 1
         if found and found[-1][2] + size >= LEAST_SIMILARITY * (last - found[-1][0] + 1):
             found[-1][1:] = last, found[-1][2] + size
         else:
@@ -153,19 +156,19 @@ def repeated_runs(tokens: np.ndarray, others: np.ndarray) -> list[tuple[int, int
     return [(first, last, size / (last - first + 1)) for first, last, size in found]
 
 
-def departures(tokens: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
+def departures(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray
+               ) -> Iterator[tuple[int, int]]:
     """Where a text leaves what it shares with another: a signature of both sides, and the place.
 
-    Only stretches count that are half a passage long and no passage themselves.
+    Only runs count that are half a passage long and no passage themselves.
     """
-    common = np.flatnonzero(np.isin(tokens, others))
     width = PASSAGE_WORDS - TOKEN_WORDS + 1
-    for run in np.split(common, np.flatnonzero(np.diff(common) > 1) + 1):
-        if width <= 2 * len(run) < 2 * width:
-            for at in (int(run[0]) - 1, int(run[-1])):
-                if 0 <= at < len(tokens) - 1:
-                    sides = mix(tokens[at:at + 1] * MULTIPLIER ^ tokens[at + 1:at + 2])
-                    yield int(sides.view(np.int64)[0]), at
+    sizes = ends - starts + 1
+    partial = (2 * sizes >= width) & (sizes < width)
+    for at in [*(starts[partial] - 1).tolist(), *ends[partial].tolist()]:
+        if 0 <= at < len(tokens) - 1:
+            sides = mix(tokens[at:at + 1] * MULTIPLIER ^ tokens[at + 1:at + 2])
+            yield int(sides.view(np.int64)[0]), at
 
 
 def compare_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,12 +181,13 @@ def compare_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows = set()
         for own in np.flatnonzero(side == 0):
             for other in np.flatnonzero(side == 1):
-                for a, b, similarity in repeated_runs(texts[own], texts[other]):
+                runs = common_runs(texts[own], texts[other])
+                for a, b, similarity in repeated_runs(*runs):
                     if b - a + TOKEN_WORDS >= PASSAGE_WORDS and similarity >= LEAST_SIMILARITY:
                         match = int(np.flatnonzero(texts[other] == texts[own][a])[0])
                         rows.add((doc_id, int(first[own]) + a, int(first[own]) + b + TOKEN_WORDS,
                                   match_id, int(first[other]) + match, similarity, None))
-                for signature, at in departures(texts[own], texts[other]):
+                for signature, at in departures(texts[own], *runs):
                     rows.add((doc_id, int(first[own]) + at, None, None, None, None, signature))
         if rows:
             yield pa.RecordBatch.from_arrays(
