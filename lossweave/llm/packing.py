@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -184,14 +184,24 @@ def place(batches: Iterable[pa.RecordBatch], mixture: Mixture, sequence: int, ki
                  pa.array(columns[-1], pa.binary())], names)
 
 
+def shared_queue(source: Column, targets: Mapping[str, float], queues: int) -> Column:
+    """A source with a target keeps its own queue, the others share ``queues`` by hash."""
+    # No source is named like a shared queue: names do not start with a zero character.
+    shared = F.concat(F.lit("\0"), F.pmod(F.xxhash64(source), F.lit(queues)).cast("string"))
+    return F.when(source.isin(list(targets)), source).otherwise(shared) if targets else shared
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, targets: Mapping[str, float] | None = None,
                    queue: str = "source", sequence: int = SEQUENCE_TOKENS,
-                   window_sequences: int = WINDOW_SEQUENCES) -> DataFrame:
+                   window_sequences: int = WINDOW_SEQUENCES, max_queues: int = MAX_QUEUES
+                   ) -> DataFrame:
     """Pack every token of ``docs`` into sequences with the target mixture of sources.
 
     ``tokenizer`` is the path of a tokenizer file that drops white space and case.  ``targets`` gives the
     token share of each source (any scale); left out, sources keep their shares of the corpus.
-    Sources missing from ``targets`` come last.  A mixture may have 10,000 sources at most.
+    Sources missing from ``targets`` come last.  Where there are more than ``max_queues`` sources,
+    those without a target share that many queues, dealt by hash; each queue's share is then that of
+    all its sources.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (tokens of the document
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and
@@ -201,15 +211,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, targets: Mapping[str, float]
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"],
                         F.coalesce(docs[queue].cast("string"), F.lit("")).alias("queue"))
+    if texts.select("queue").distinct().limit(max_queues + 1).count() > max_queues:
+        texts = texts.withColumn("queue", shared_queue(texts["queue"], targets or {}, max_queues))
     kind = id_kind(Tokenizer.from_file(tokenizer))
     tokens = write_once(texts.mapInArrow(
         lambda batches: tokenise(batches, tokenizer),
         "lane long, queue string, lane_start long, doc_id long, ids binary"), "tokens", "zstd")
     lanes = write_once(tokens.groupBy("queue", "lane").agg(
         F.sum(F.octet_length("ids") / np.dtype(kind).itemsize).cast("long").alias("n")), "lanes")
-    totals = lanes.groupBy("queue").agg(F.sum("n").alias("n")).limit(MAX_QUEUES + 1).collect()
-    if len(totals) > MAX_QUEUES:
-        raise ValueError(f"more than {MAX_QUEUES} sources; map them to fewer queues first")
+    totals = lanes.groupBy("queue").agg(F.sum("n").alias("n")).collect()  # one row per queue
     mixture = Mixture({row.queue: row.n for row in totals}, targets, sequence * window_sequences)
     earlier = Window.partitionBy("queue").orderBy("lane").rowsBetween(
         Window.unboundedPreceding, -1)
