@@ -25,10 +25,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossweave.functions.partitioning import expansion_partitions
 from lossweave.operators import transactions as T
 from lossweave.session import checkpoint_root, output_root
 from lossweave.sources import sinks, snapshots
@@ -36,6 +39,7 @@ from lossweave.sources.tables import read_table, table_path
 
 KEYS = ["segment_id"]
 COMPACT_EVERY = 20  # batches
+BATCH_BYTES = 1 << 30  # of ledger files that a batch takes at most, or one larger file
 CHANGES_SCHEMA = ("segment_id long, acc int, dev int, premium double, rpt_loss double, "
                   "paid_loss double, batch long")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,10 +50,18 @@ def ledger_schema(spark: SparkSession, source: str):
     return spark.read.parquet(source).schema
 
 
-def ledger_reader(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
-    """A streaming scan of the ledger folder; a single file is watched through its folder."""
-    reader = (spark.readStream.schema(ledger_schema(spark, source))
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+def ledger_reader(spark: SparkSession, source: str,
+                  max_files_per_trigger: int | None) -> DataFrame:
+    """A streaming scan of the ledger folder; a single file is watched through its folder.
+
+    Without a number of files, batches are cut by size: each has a fixed cost, which many small
+    files would multiply.
+    """
+    reader = spark.readStream.schema(ledger_schema(spark, source))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if not snapshots.is_directory(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -90,7 +102,24 @@ def current_cells(spark: SparkSession, output: str) -> DataFrame:
             .select(*KEYS, "acc", "dev", *[f"_latest.{v}" for v in values]))
 
 
-def start_ledger_stream(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int = 1,
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a query with two state partitions per core.
+
+    Every batch opens and saves the store of each partition, even where it changes nothing.  A
+    restarted query keeps the number in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, expansion_partitions(spark, per_core=2, least=1))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def start_ledger_stream(spark: SparkSession, data_dir: str, *,
+                        max_files_per_trigger: int | None = 1,
                         ledger_path: str | None = None,
                         valuation_date: dt.date = T.VALUATION_DATE,
                         first_year: int = T.FIRST_ACCIDENT_YEAR,
@@ -118,13 +147,15 @@ def start_ledger_stream(spark: SparkSession, data_dir: str, *, max_files_per_tri
               .option("checkpointLocation", where["checkpoint"])
               .foreachBatch(_write_changes(premium, where["output"], valuation_date, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), where["output"]
+    with state_partitions(spark):
+        return writer.start(), where["output"]
 
 
 def stream_transactions_to_cells(spark: SparkSession, data_dir: str,
                                  ledger_path: str | None = None) -> DataFrame:
     """Run the stream over everything available, then return the maintained cell table."""
-    query, output = start_ledger_stream(spark, data_dir, ledger_path=ledger_path)
+    query, output = start_ledger_stream(spark, data_dir, ledger_path=ledger_path,
+                                        max_files_per_trigger=None)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

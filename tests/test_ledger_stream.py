@@ -70,3 +70,19 @@ def test_a_batch_that_fails_halfway_is_replaced(spark, small_dir, monkeypatch):
     batch = ledger_jobs.cells_from_transactions(spark, small_dir).select(*CELL_COLUMNS)
     assert_same_rows(LS.current_cells(spark, output), batch.toPandas(),
                      ["segment_id", "acc", "dev"])
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    ledger = pd.read_parquet(os.path.join(small_dir, "claim_transactions.parquet"))
+    arrivals = tempfile.mkdtemp(prefix="ledger-arrivals-")
+    for i in range(6):
+        _write_part(ledger.iloc[i::6], arrivals, f"part-{i}.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    query, output = LS.start_ledger_stream(spark, small_dir, ledger_path=arrivals,
+                                           max_files_per_trigger=None)
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [len(ledger)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    batch = ledger_jobs.cells_from_transactions(spark, small_dir).select(*CELL_COLUMNS)
+    assert_same_rows(LS.current_cells(spark, output), batch.toPandas(),
+                     ["segment_id", "acc", "dev"])
