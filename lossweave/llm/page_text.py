@@ -1,10 +1,13 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
 *Template.*  A page is a row of tokens: tags with their class and id, and the texts between
-them.  Tokens that occur equally often on every page of a host have the same occurrence vector;
-they form an equivalence class.  Only a digest of each vector is kept, so classes are found by
-grouping and no host is ever gathered in one place.  A class that covers most pages of its host
-and has several tokens is valid; valid classes nest into the host's template.
+them.  The elements around a token tell its roles apart: a word in a menu is another token than the
+same word in a paragraph.  Tokens that occur equally often on every page of a host have the same
+occurrence vector; they form an equivalence class.  Only a digest of each vector is kept, so
+classes are found by grouping and no host is ever gathered in one place.  Classes that cover most
+pages of their host and have several tokens are then followed through all pages.  They are valid
+where their tokens keep their order, and where they nest: what begins between two tokens of a class
+ends before the next one.  Valid classes make up the host's template.
 
 *Slots.*  What a page has between its template's tokens are slots.  The article is the largest one:
 the text inside <article> or <main>, or, where these hold a teaser at most, all else that is
@@ -15,8 +18,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import pyarrow as pa
 import xxhash
@@ -28,9 +32,12 @@ from lossweave.llm.words import slices
 from lossweave.sources.sinks import write_once
 from lossweave.sources.tables import read_table
 
+T = TypeVar("T")
+
 LEAST_PAGES = 3
 LEAST_SHARE = 0.5    # of a host's pages that a valid class covers
 LEAST_TOKENS = 3
+LEAST_VALID = 0.9    # of a token's occurrences that are in order and nested; some pages are damaged
 HELD_TOKENS = 200_000
 
 # Elements whose content is never text of the page.
@@ -92,14 +99,6 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-def token_names(page: str) -> Iterator[str]:
-    for slash, name, rest in page_tokens(page):
-        if name:
-            yield f"<{slash}{name} {rest}>"
-        elif text := clean(rest):
-            yield xxhash.xxh3_128_hexdigest(text)
-
-
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``host, token, pages, vector``: the digest of a token's occurrences over these pages."""
     task, number, held = TaskContext.get().partitionId(), 0, {}
@@ -119,7 +118,7 @@ def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   strict=True):
                 number += 1
                 counts: dict[str, int] = {"": 1}  # the page itself
-                for token in token_names(page or ""):
+                for token in page_roles(*page_elements(page or "")):
                     counts[token] = counts.get(token, 0) + 1
                 for token, n in counts.items():
                     pages, vector = held.get((host, token), (0, 0))
@@ -131,6 +130,70 @@ def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def follow_classes(roles: Iterable[str], classes: dict[str, tuple[int, int]]
+                   ) -> Iterator[tuple[str, str, bool]]:
+    """Each occurrence of a class's token on a page, the one before it, and whether the class nests.
+
+    ``classes`` gives the number and size of each token's class.  A class may repeat, so the first
+    token follows the last.
+    """
+    found: dict[int, list[str]] = {}
+    opened: list[int] = []
+    crossed: set[int] = set()
+    for role in roles:
+        if role not in classes:
+            continue
+        number, size = classes[role]
+        own = found.setdefault(number, [])
+        if number not in crossed:
+            if len(own) % size == 0:
+                opened.append(number)
+            while opened[-1] != number:  # began within this class and has not ended
+                crossed.add(opened.pop())
+            if len(own) % size == size - 1:
+                opened.pop()
+        own.append(role)
+    for number, own in found.items():
+        for at, role in enumerate(own):
+            yield role, own[at - 1], number not in crossed
+
+
+def by_host(part: pa.RecordBatch, name: str, read: Callable[[list], T]) -> list[T]:
+    """A column that is the same for all pages of a host, read once for each host."""
+    known: dict[str, T] = {}
+    for at, host in enumerate(hosts := part.column("host").to_pylist()):
+        if host not in known:
+            known[host] = read(part.column(name)[at].as_py() or [])
+    return [known[host] for host in hosts]
+
+
+def check_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``host, token, before, n, nested``: how often a token follows another one of its class."""
+    held: dict[tuple[str, str, str], list[int]] = {}
+
+    def flush() -> pa.RecordBatch:
+        rows = [(*key, *counts) for key, counts in held.items()]
+        held.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in zip(*rows, strict=True)], ["host", "token", "before", "n", "nested"])
+
+    for batch in batches:
+        for part in slices(batch, "html"):
+            classes = by_host(part, "classes", lambda found: {
+                token: (number, len(tokens)) for number, tokens in enumerate(found) for token in tokens})
+            for host, page, known in zip(part.column("host").to_pylist(), part.column("html").to_pylist(),
+                                         classes, strict=True):
+                roles = page_roles(*page_elements(page or ""))
+                for token, before, nested in follow_classes(roles, known):
+                    counts = held.setdefault((host, token, before), [0, 0])
+                    counts[0] += 1
+                    counts[1] += nested
+            if len(held) > HELD_TOKENS:
+                yield flush()
+    if held:
+        yield flush()
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: the tokens of all valid equivalence classes of a host."""
     tokens = pages.mapInArrow(count_tokens, "host string, token string, pages long, vector long")
@@ -140,9 +203,19 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     # Only tokens on most of a host's pages are gathered: no more than one page has, or two.
     hosts = merged.where("token = ''").select("host", F.col("pages").alias("all"))
     common = merged.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all"))
-    classes = common.groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tokens"))
-    return classes.where(F.size("tokens") >= LEAST_TOKENS).groupBy("host").agg(
-        F.flatten(F.collect_list("tokens")).alias("template"))
+    found = common.groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tokens"))
+    # An element's token stands for its start and its end.
+    size = F.size("tokens") + F.size(F.filter("tokens", lambda token: token.startswith("<")))
+    classes = write_once(found.where(size >= LEAST_TOKENS).groupBy("host").agg(
+        F.collect_list(F.array_remove("tokens", "")).alias("classes")), "page_classes")
+    followed = pages.join(classes, "host").select("host", "html", "classes").mapInArrow(
+        check_classes, "host string, token string, before string, n long, nested long")
+    pairs = followed.groupBy("host", "token", "before").agg(
+        F.sum("n").alias("n"), F.sum("nested").alias("nested"))
+    least = LEAST_VALID * F.sum("n")
+    return pairs.groupBy("host", "token").agg(
+        ((F.max("n") >= least) & (F.sum("nested") >= least)).alias("valid")).where("valid").groupBy(
+        "host").agg(F.collect_list("token").alias("template"))
 
 
 @dataclass
@@ -153,6 +226,9 @@ class Element:
     parent: int
     article: int       # innermost <article> or <main>, itself included; -1 outside
     aside: int         # 0: text of the page, 1: an aside by a part of a name, 2: surely one
+    role: str          # its tag and the names of all elements around it
+    path: int          # a digest of these names and its own
+    first: int         # number of texts before it
     size: int = 0      # characters of text in it, without asides
     whole: int = 0     # the same with all that it holds
 
@@ -185,7 +261,7 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
     End tags that HTML lets authors leave out are put in.  A block's edge is a text "\n".
     """
-    elements, texts = [Element("", -1, -1, 0)], []
+    elements, texts = [Element("", -1, -1, 0, "", 0, 0)], []
     opened = [0]
     for slash, name, rest in page_tokens(page):
         if not name:
@@ -211,13 +287,32 @@ def page_elements(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             if elements[opened[k]].name in ended:
                 del opened[k:]
                 break
-        article = elements[opened[-1]].article
-        rank = aside_rank(name, rest, article >= 0)
-        elements.append(Element(name, opened[-1], len(elements) if name in ARTICLES else article, rank))
+        parent = elements[opened[-1]]
+        rank = aside_rank(name, rest, parent.article >= 0)
+        elements.append(Element(
+            name, opened[-1], len(elements) if name in ARTICLES else parent.article, rank,
+            f"<{name} {rest}> {parent.path}", xxhash.xxh3_64_intdigest(f"{parent.path} {name}"), len(texts)))
         opened.append(len(elements) - 1)
     return elements, texts
 
 
+def text_role(element: Element, text: str) -> str:
+    return xxhash.xxh3_128_hexdigest(f"{element.path} {text}")
+
+
+def page_roles(elements: list[Element], texts: list[tuple[int, str]]) -> Iterator[str]:
+    """The tokens of a page in their order: elements and texts, each in its role."""
+    begun = 1
+    for number, (at, text) in enumerate(texts):
+        while begun < len(elements) and elements[begun].first <= number:
+            yield elements[begun].role
+            begun += 1
+        if text := clean(text):
+            yield text_role(elements[at], text)
+    for element in elements[begun:]:
+        yield element.role
+
+
 def measure(elements: list[Element], texts: list[tuple[int, str]]) -> None:
     """Fill in ``size`` and ``whole``; children come after their parents."""
     for at, text in texts:
@@ -253,23 +348,24 @@ def main_text(page: str, template: frozenset[str]) -> str:
         hidden[at] = hidden[element.parent] or element.aside > 0
     marked: list[str] = []
     other: list[str] = []
-    block: list[str] = []
+    block: list[tuple[int, str]] = []
     held = -1
 
     def close() -> None:
-        text = clean("".join(block))
-        block.clear()
+        text = clean("".join(part for _, part in block))
         if text and held >= 0:
             marked.append(text)
-        elif text and xxhash.xxh3_128_hexdigest(text) not in template:
+        elif text and any(text_role(elements[at], own) not in template
+                          for at, part in block if (own := clean(part))):
             other.append(text)
+        block.clear()
 
     for at, text in texts:
         if text == "\n" or elements[at].article != held:
             close()
             held = elements[at].article
         if not hidden[at] and text != "\n":
-            block.append(text)
+            block.append((at, text))
     close()
     teaser = sum(map(len, marked)) * 2 < sum(map(len, other))
     return "\n".join(other if teaser else marked or other)
@@ -286,8 +382,8 @@ def _surest(elements: list[Element], at: int) -> int:
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "html"):
-            texts = [main_text(page or "", frozenset(template or ())) for page, template in zip(
-                part.column("html").to_pylist(), part.column("template").to_pylist(), strict=True)]
+            texts = [main_text(page or "", template) for page, template in zip(
+                part.column("html").to_pylist(), by_host(part, "template", frozenset), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])
@@ -307,8 +403,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                                    1), F.lit("")).alias("host"))
     # Written first: then the join can spread the pages of a very large host.
     templates = write_once(deduce_templates(rows.select("host", "html")), "templates")
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template"
-                                                       ).mapInArrow(
+    return rows.join(templates, "host", "left").select(
+        "page_id", "url", "host", "html", "template").mapInArrow(
         extract, "page_id long, url string, text string")
 
 

@@ -69,3 +69,34 @@ def test_the_template_separates_text_on_pages_without_article_tags(spark):
     found = page_text.extract_text(spark.createDataFrame(
         rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {k: f"Story {k}\nMore of {k}" for k in range(12)}
+
+
+def test_a_text_is_template_only_in_its_role(spark):
+    """The same words in a menu and in the story: only the menu's are the host's."""
+    page = ('<div><b>Site name</b></div><ul><li>Weather</li></ul><div><h2>Story {0}</h2><p>{1}</p></div>'
+            '<div><i>Terms of use</i></div>')
+    rows = [(k, "http://host/a", page.format(k, "Weather" if k == 5 else f"Rain {k}")) for k in range(12)]
+    found = page_text.extract_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        k: f"Story {k}\nWeather" if k == 5 else f"Story {k}\nRain {k}" for k in range(12)}
+
+
+def test_classes_must_keep_their_order_and_nest():
+    classes = {"a": (0, 2), "b": (0, 2), "c": (1, 2), "d": (1, 2)}
+    nested = list(page_text.follow_classes("a-cd-cd-b", classes))
+    assert nested == [("a", "b", True), ("b", "a", True), ("c", "d", True), ("d", "c", True),
+                      ("c", "d", True), ("d", "c", True)]
+    crossed = {token: nests for token, _, nests in page_text.follow_classes("acbd", classes)}
+    assert crossed == {"a": True, "b": True, "c": False, "d": False}
+
+
+def test_texts_that_change_places_are_not_template(spark):
+    """Each page has the same five texts; three of them come in any order and are its content."""
+    orders = [("Red", "Green", "Blue"), ("Blue", "Green", "Red"), ("Green", "Red", "Blue"),
+              ("Blue", "Red", "Green")]
+    page = "<h1>Site name</h1><p>{}</p><p>{}</p><p>{}</p><h6>Terms of use</h6>"
+    rows = [(k, "http://host/a", page.format(*orders[k % 4])) for k in range(12)]
+    found = page_text.extract_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: "\n".join(orders[k % 4]) for k in range(12)}
