@@ -14,7 +14,6 @@ cut and placed on its own.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
@@ -34,7 +33,6 @@ WINDOW_SEQUENCES = 32
 END_OF_TEXT = 1
 MAX_QUEUES = 10_000
 CACHED_WORDS = 1_000_000
-WORD = re.compile(r"[^ \t\n\r]+")
 
 
 class WordEncoder:
@@ -47,10 +45,10 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = id_kind(self.tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [WORD.findall(lowered(text or "")) for text in texts]
+        words = [split(lowered(text or "")) for text in texts]
         new = list(set().union(*words).difference(self.known))
         ids = [np.array(found.ids, self.kind).tobytes() for found in
                self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
@@ -66,6 +64,11 @@ class WordEncoder:
         return [b"".join([*map(find, w), end]) for w in words]
 
 
+def split(text: str) -> list[str]:
+    """Words between spaces, tabs and line ends; some are empty, which is faster than a pattern."""
+    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+
 def lowered(text: str) -> str:
     """A text in lower case, where that cannot change its tokens: it makes more words equal.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
+
 from lossweave.llm import packing
 
 
@@ -25,3 +27,12 @@ def test_sources_share_queues_and_lose_nothing(spark):
     first = sum(row.length for row in pieces if row.doc_id % 4 == 0 and row.doc_id < 400
                 and row.sequence_id * 128 + row.offset < main)
     assert first >= main - 256  # but for the window in which they take over
+
+
+def test_words_between_any_white_space_have_the_tokens_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordEncoder(path)
+    texts = ["  two  blanks\t\ttabs\r\nlines\n", "no break\x0bor\x0cfeed", "", " \n", "Again  two blanks"]
+    tokenizer = packing.Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, words.kind).tolist() for ids in words.encode(texts)] == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT] for text in texts]
