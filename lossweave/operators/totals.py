@@ -37,6 +37,7 @@ TABLE_SIMULATIONS = 1 << 11  # per segment, for the table that portfolios add up
 WIDE = 1.0                   # draws with a larger deviation get half of the simulations
 MERGED_TOGETHER = 32         # tables that one task merges before the next pass
 NEGLIGIBLE = 18.0            # other terms this far below x (in logs) do not lift a total over it
+CERTAIN = 9.0                # deviations from which a normal amount is taken to stay within
 LOG_LARGEST = float(np.log(np.finfo(float).max))
 LOG_RANGE = 60.0             # amounts this far below a segment's median count as nothing
 
@@ -45,6 +46,7 @@ LOG_RANGE = 60.0             # amounts this far below a segment's median count a
 BODY = np.linspace(1.0, 1 / 16, 481)
 EXCEEDED = np.concatenate([BODY, 2.0 ** -np.arange(4 + 1 / 16, 34 + 1 / 32, 1 / 16), [0.0]])
 SLICES = -np.diff(EXCEEDED)
+POSITIONS = 1 << 20          # more than the pairs of slices
 
 
 class SegmentTotal:
@@ -62,36 +64,41 @@ class SegmentTotal:
         odds = np.maximum(1.0, share[used] * simulations)
         self.weight = np.repeat(odds / share[used] / self.counts, self.counts)
         self.weight /= self.weight.sum()
-        self.own_mu, self.own_sig = mu[picked], np.broadcast_to(self.sig[picked], mu[picked].shape)
-        terms = self.own_mu + self.own_sig * even_normals(simulations, mu.shape[1], seed)
-        self.log_total = np.logaddexp.reduce(terms, axis=1)
-        self.others, self.largest_other = (_without_each(op, terms) for op in (np.logaddexp, np.maximum))
-        self.above_others = upper_tail((self.largest_other - self.own_mu) / self.own_sig)
+        # Terms lie year by year, so that sums over a simulation's years run along the simulations.
+        own_mu, own_sig = mu[picked].T, np.broadcast_to(sig[picked], mu[picked].T.shape)
+        terms = own_mu + own_sig * even_normals(simulations, mu.shape[1], seed).T
+        self.log_total = np.logaddexp.reduce(terms, axis=0)
+        self.own_mu, self.own_sig = own_mu.ravel(), own_sig.ravel()
+        self.others, self.largest_other = (_without_each(op, terms).ravel()
+                                           for op in (np.logaddexp, np.maximum))
+        self.above_others = _chance_above((self.largest_other - self.own_mu) / self.own_sig)
 
     def exceedance(self, t: float) -> float:
         """P(ln T > t)."""
-        within = np.log1p(-np.minimum(upper_tail((t - self.mu) / self.sig), 1 - 1e-16)).sum(1)
+        within = np.log1p(-np.minimum(_chance_above((t - self.mu) / self.sig), 1 - 1e-16)).sum(1)
         largest = -np.expm1(within).mean()
         # Chances, given all other terms, that one more term lifts the largest (``above``) and the
         # total (``lifted``) over t; certain where the others do so already.
-        open_, above = self.largest_other < t, np.ones(self.others.shape)
-        above[open_] = upper_tail((t - self.own_mu[open_]) / self.own_sig[open_])
+        open_ = self.largest_other < t
+        above = _chance_above(np.where(open_, (t - self.own_mu) / self.own_sig, -np.inf))
         lifted, first = above.copy(), np.zeros(above.shape)
-        near = open_ & (self.others > t - NEGLIGIBLE)
+        near = np.flatnonzero(open_ & (self.others > t - NEGLIGIBLE))
         others = self.others[near]
         room = np.where(others < t, t + np.log(-np.expm1(np.minimum(others - t, -1e-300))), -np.inf)
-        lifted[near] = upper_tail((room - self.own_mu[near]) / self.own_sig[near])
+        lifted[near] = _chance_above((room - self.own_mu[near]) / self.own_sig[near])
         # The same, if the term is also the largest one: precise in the upper tail.
         first[near] = np.minimum(lifted[near], self.above_others[near]) - above[near]
-        years = above.shape[1]
-        plain, top, first = (self.weight * x.sum(1) for x in (lifted / years, above / years, first))
-        # Both controls have a known mean; how much of each to use follows from the least variance
-        # within the draws.
-        controls = np.stack([top, first - (plain - top)])
+        years = self.mu.shape[1]
+        more, top, first = (self.weight * x.reshape(years, -1).sum(0)
+                            for x in (lifted - above, above, first))
+        more, top = more / years, top / years
+        # The chance is that of the largest term and ``more``.  Two controls have a known mean; how much
+        # of each to use follows from the least variance within the draws, and is none without any.
+        controls = np.stack([top, first - more])
         errors = np.array([controls[0].sum() - largest, controls[1].sum()])
-        apart, centred = self._within_draws(controls), self._within_draws(plain[None])[0]
+        apart, centred = self._within_draws(controls), self._within_draws(more[None])[0]
         used = np.linalg.lstsq(apart @ apart.T, apart @ centred, rcond=1e-10)[0]
-        return float(np.clip(plain.sum() - used @ errors, 0.0, 1.0))
+        return float(np.clip(largest + more.sum() - used @ errors, largest, 1.0))
 
     def _within_draws(self, values: np.ndarray) -> np.ndarray:
         """Values less their mean over the simulations of the same draw."""
@@ -144,11 +151,19 @@ class SegmentTotal:
         return values * (np.exp(self.mu + self.sig**2 / 2).sum(1).mean() / (values * SLICES).sum())
 
 
+def _chance_above(z: np.ndarray) -> np.ndarray:
+    """``upper_tail``, computed only where it is neither 0 nor 1 for any practical purpose."""
+    chance = (z < 0).astype(float)
+    open_ = np.nonzero(np.abs(z) < CERTAIN)
+    chance[open_] = upper_tail(z[open_])
+    return chance
+
+
 def _without_each(op: np.ufunc, terms: np.ndarray) -> np.ndarray:
-    """``op`` over all columns but one, for each column; -infinity where there is no other."""
-    none = np.full((len(terms), 1), -np.inf)
-    before = np.hstack([none, op.accumulate(terms, axis=1)[:, :-1]])
-    after = np.hstack([op.accumulate(terms[:, ::-1], axis=1)[:, -2::-1], none])
+    """``op`` over all rows but one, for each row; -infinity where there is no other."""
+    none = np.full((1, terms.shape[1]), -np.inf)
+    before = np.vstack([none, op.accumulate(terms, axis=0)[:-1]])
+    after = np.vstack([op.accumulate(terms[::-1], axis=0)[-2::-1], none])
     return op(before, after)
 
 
@@ -156,9 +171,12 @@ def add_tables(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The table of the sum of two independent amounts."""
     with np.errstate(over="ignore"):
         sums = np.add.outer(a, b).ravel()
-    mass = np.multiply.outer(SLICES, SLICES).ravel()
-    order = np.argsort(-sums)
-    sums, mass = sums[order], mass[order]
+    # Sorted as whole numbers that end in the position: for amounts from 0 on, their bits order them.
+    # The rows are sorted already, which a merging sort makes use of.
+    keys = (sums.view(np.int64) & -POSITIONS) | np.arange(len(sums))
+    keys.sort(kind="stable")
+    order = keys[::-1] & (POSITIONS - 1)
+    sums, mass = sums[order], np.multiply.outer(SLICES, SLICES).ravel()[order]
     above = np.cumsum(mass) - mass / 2
     ends = np.searchsorted(above, EXCEEDED[::-1][:-1])
     ends = np.minimum(ends, len(sums) - 1)

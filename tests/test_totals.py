@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -30,6 +32,28 @@ def test_chances_of_a_total_match_simulated_losses(kind):
     assert total.exceedance(np.log(far)) == pytest.approx(0.001, abs=0.0005)
 
 
+def test_rare_disasters_are_as_likely_as_their_largest_loss():
+    """Where only one of many draws can reach an amount, simulations alone see too little of it."""
+    mu, sig = np.random.default_rng(5).normal(14, 0.4, (100, 10)), np.array([0.2] * 99 + [633.0])
+    total = T.SegmentTotal(mu, sig, T.TABLE_SIMULATIONS, 1)
+    for t in np.linspace(100.0, 700.0, 13):
+        within = [1 - 0.5 * math.erfc((t - m) / 633.0 / math.sqrt(2.0)) for m in mu[-1]]
+        assert total.exceedance(t) == pytest.approx((1 - math.prod(within)) / 100, rel=0.05)
+    mu, sig = mu[-1:], sig[-1:] / 4
+    total = T.SegmentTotal(np.repeat(mu, 2000, axis=0), np.repeat(sig, 2000), T.TABLE_SIMULATIONS, 1)
+    within = [1 - 0.5 * math.erfc((600.0 - m) / sig[0] / math.sqrt(2.0)) for m in mu[0]]
+    assert total.exceedance(600.0) == pytest.approx(1 - math.prod(within), rel=0.05)
+
+
+def test_sums_of_equal_and_infinite_amounts():
+    plain = np.sort(np.random.default_rng(3).lognormal(10, 1, len(T.SLICES)))
+    assert T.add_tables(plain, np.zeros(len(plain))) == pytest.approx(plain, rel=1e-6)
+    endless = np.where(np.arange(len(plain)) < 240, plain, np.inf)
+    found = T.add_tables(endless, plain)
+    assert T.SLICES[np.isinf(found)].sum() == pytest.approx(T.SLICES[240:].sum(), abs=0.003)
+    assert (np.diff(found[np.isfinite(found)]) >= 0).all()
+
+
 def test_a_draw_too_wide_for_doubles_gives_infinite_losses():
     table = T.SegmentTotal(np.full((10, 3), 8.0), np.array([0.1] * 8 + [5000.0] * 2), 1024, 1).table()
     share = T.SLICES[np.isinf(table)].sum()
