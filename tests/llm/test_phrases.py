@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +51,13 @@ def test_phrases_cover_every_byte_and_start_alike_in_copies():
     assert not set(bounds[:-1][np.diff(bounds) > 0]) - set(found.starts)
     texts = [{found.text(n) for n in range(*found.bounds[at:at + 2])} for at in (1, 4)]
     assert len(texts[0] & texts[1]) >= len(texts[0]) - 2 > 3
+
+
+def test_bytes_are_counted_in_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["some text " * 200] * 8000)], ["text"])
+    tracemalloc.start()
+    counted = next(context_mixing.count_bytes([batch])).column("total")[0].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(counted, np.int64).sum() == 16_000_000
+    assert peak < 16_000_000
