@@ -33,6 +33,8 @@ WINDOW_SEQUENCES = 32
 END_OF_TEXT = 1
 MAX_QUEUES = 10_000
 CACHED_WORDS = 1_000_000
+RUN_WORDS = 256
+MARK = "\x01"
 
 
 class WordEncoder:
@@ -46,12 +48,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = id_kind(self.tokenizer)
         self.known: dict[str, bytes] = {"": b""}
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         words = [split(lowered(text or "")) for text in texts]
         new = list(set().union(*words).difference(self.known))
-        ids = [np.array(found.ids, self.kind).tobytes() for found in
-               self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids = self.encode_words(new)
         # Frequent words come early, so what a full table lacks is mostly rare.
         room = max(0, CACHED_WORDS - len(self.known))
         self.known.update(zip(new[:room], ids, strict=False))
@@ -63,6 +66,24 @@ class WordEncoder:
         end = np.array([END_OF_TEXT], self.kind).tobytes()
         return [b"".join([*map(find, w), end]) for w in words]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.  The tokenizer gets runs of words with marks between, which is faster."""
+        runs = [words[at:at + RUN_WORDS] for at in range(0, len(words), RUN_WORDS)]
+        done: list[bytes] = []
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(
+                [f" {MARK} ".join([*run, ""]) for run in runs], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, self.kind)
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(run):
+                packed, at = ids.tobytes(), 0
+                for end in (marks * ids.itemsize).tolist():
+                    done.append(packed[at:end])
+                    at = end + ids.itemsize
+            else:  # a word holds the mark, or the mark has no id of its own
+                done += [np.array(alone.ids, self.kind).tobytes() for alone in
+                         self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+        return done
+
 
 def split(text: str) -> list[str]:
     """Words between spaces, tabs and line ends; some are empty, which is faster than a pattern."""

@@ -36,3 +36,15 @@ def test_words_between_any_white_space_have_the_tokens_of_the_whole_text():
     tokenizer = packing.Tokenizer.from_file(path)
     assert [np.frombuffer(ids, words.kind).tolist() for ids in words.encode(texts)] == [
         [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT] for text in texts]
+
+
+def test_words_encoded_in_runs_keep_their_own_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordEncoder(path)
+    plain = [f"word{n * n},it's" for n in range(600)]
+    # Words that hold the mark, special tokens or a lone accent are made up for the test.
+    for odd in ([], ["a\x01b"], ["\x01"], ["\x01\x01", "x"], ["<|endoftext|>"], ["́a", "\xa0", "ΟΔΟΣ"]):
+        texts = [*plain, *odd]
+        alone = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        found = words.encode_words(texts)
+        assert [np.frombuffer(ids, words.kind).tolist() for ids in found] == alone
