@@ -53,6 +53,19 @@ def test_phrases_cover_every_byte_and_start_alike_in_copies():
     assert len(texts[0] & texts[1]) >= len(texts[0]) - 2 > 3
 
 
+def test_weights_are_learned_from_all_documents(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(100)]
+    rows = [(" ".join(rng.choices(words, k=200)), owner) for owner in range(1, 60) if owner % 10]
+    rare = [*rows[:-1], ("zq " * 20_000, rows[-1][1])]
+    models = [context_mixing.train_mixing_model(spark.createDataFrame(
+        table, "text string, owner long")) for table in (rows, rare)]
+    start = context_mixing.MixingModel(models[0].code, models[0].votes)
+    assert np.abs(models[0].weights - start.weights).max() > 1e-3
+    assert np.abs(models[0].weights - models[1].weights).max() > 1e-3
+    assert np.abs(models[0].log_p - start.log_p).max() > 1e-3
+
+
 def test_bytes_are_counted_in_little_memory():
     batch = pa.RecordBatch.from_arrays([pa.array(["some text " * 200] * 8000)], ["text"])
     tracemalloc.start()
